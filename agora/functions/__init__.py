@@ -6,10 +6,12 @@ from agora.functions.columns import (
     exact_mean,
     is_valid_order,
     key_text,
+    mean_double,
     month_offset,
     month_start,
     pad_zip,
     percent,
+    ratio_double,
     seconds_between,
     surrogate_key,
     text_or_null,
@@ -18,7 +20,7 @@ from agora.functions.columns import (
 )
 
 __all__ = [
-    "date_key", "decimal_ratio", "exact_mean", "is_valid_order", "key_text", "month_offset",
-    "month_start", "pad_zip", "percent", "seconds_between", "surrogate_key", "text_or_null",
+    "date_key", "decimal_ratio", "exact_mean", "is_valid_order", "key_text", "mean_double", "month_offset",
+    "month_start", "pad_zip", "percent", "ratio_double", "seconds_between", "surrogate_key", "text_or_null",
     "title_case", "trim_spaces",
 ]

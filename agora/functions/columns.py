@@ -93,6 +93,17 @@ def exact_mean(c: ColumnOrName, scale: int, precision: int = 22, input_scale: in
     return F.round(F.try_divide(F.sum(v), n), scale).cast(DecimalType(precision, scale))
 
 
+def mean_double(c: ColumnOrName, input_scale: int = 2) -> Column:
+    """Aggregate: mean as a double, from the exact decimal sum (NULL when empty)."""
+    v = _col(c).cast(DecimalType(18, input_scale))
+    return F.try_divide(F.sum(v).cast("double"), F.count(v).cast("double"))
+
+
+def ratio_double(num: ColumnOrName, den: ColumnOrName) -> Column:
+    """``num / den`` as a double; NULL when ``den`` is 0 or NULL."""
+    return F.try_divide(_col(num).cast("double"), _col(den).cast("double"))
+
+
 def trim_spaces(c: ColumnOrName) -> Column:
     """Remove leading and trailing U+0020 only; tabs, newlines and NBSP stay."""
     return F.regexp_replace(_col(c), r"^ +| +$", "")

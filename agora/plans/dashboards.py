@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -131,11 +131,29 @@ def late_delivery_pct(fct_orders: DataFrame) -> DataFrame:
     )
 
 
+def exact_median(values: DataFrame, column: str) -> DataFrame:
+    """Exact interpolated median of a decimal column, as a double.
+
+    Values are counted per distinct value (map-side combined), then a running count over
+    the sorted distinct values finds the one or two middle values. Work and memory grow
+    with the number of distinct values, not rows.
+    """
+    counts = values.filter(F.col(column).isNotNull()).groupBy(F.col(column).alias("v")).agg(F.count(F.lit(1)).alias("c"))
+    ordered = Window.orderBy("v")
+    ranked = counts.withColumns(
+        {"cum": F.sum("c").over(ordered.rowsBetween(Window.unboundedPreceding, 0)), "n": F.sum("c").over(Window.partitionBy())}
+    )
+    lo = F.floor((F.col("n") + 1) / 2)
+    hi = F.floor(F.col("n") / 2) + 1
+    picked = ranked.agg(
+        F.min(F.when(F.col("cum") >= lo, F.col("v"))).alias("_lo"), F.min(F.when(F.col("cum") >= hi, F.col("v"))).alias("_hi")
+    )
+    return picked.select(((F.col("_lo") + F.col("_hi")) / 2).cast("double").alias("median"))
+
+
 def median_delivery_days(fct_orders: DataFrame) -> DataFrame:
-    """Exact interpolated median. ``percentile`` keeps one counter per distinct value, and
-    delivery days have two decimals over a bounded span, so its state stays small."""
-    d = _delivered(fct_orders).filter(F.col("delivery_days").isNotNull())
-    return d.agg(F.percentile(F.col("delivery_days").cast("double"), 0.5).alias("median_days"))
+    """Exact interpolated median of delivery days over delivered orders."""
+    return exact_median(_delivered(fct_orders), "delivery_days").withColumnRenamed("median", "median_days")
 
 
 def late_rate_by_state(fct_orders: DataFrame, dim_customer: DataFrame, min_orders: int = 100) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from agora.functions import key_text
+from agora.operators.scalars import side_by_side
 from agora.operators.versions import newest_per_key
 from agora.schemas import CHANGE_LOGS
 
@@ -72,7 +73,7 @@ def _zero_sum(c) -> F.Column:
 
 
 def _check_row(name: str, source: DataFrame, target: DataFrame) -> DataFrame:
-    j = source.select(F.col("v").alias("source_value")).crossJoin(target.select(F.col("v").alias("target_value")))
+    j = side_by_side(source.select(F.col("v").alias("source_value")), target.select(F.col("v").alias("target_value")))
     return j.select(
         F.lit(name).alias("check_name"), "source_value", "target_value",
         F.coalesce(F.col("source_value") == F.col("target_value"), F.lit(False)).alias("ok"),

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from agora.functions import is_valid_order
+from agora.functions import is_valid_order, mean_double, ratio_double
+from agora.operators.scalars import side_by_side
 from agora.plans.facts import SUM
 
 #: Id used to show the defaults of a lookup that finds no seller.
@@ -22,7 +23,7 @@ REGION_ROLES = ("SP", "RJ", "MG")
 
 
 def _late_rate(late, delivered):
-    return F.try_divide(late.cast("double"), delivered.cast("double"))
+    return ratio_double(late, delivered)
 
 
 def _rank_desc(value: str, *partition: str):
@@ -46,7 +47,7 @@ def seller_totals(mart: DataFrame) -> DataFrame:
         F.sum("revenue").cast(SUM).alias("revenue"),
         F.sum("delivered_orders").alias("delivered_orders"),
         F.sum("late_orders").alias("late_orders"),
-        F.avg(F.col("avg_review_score").cast("double")).alias("avg_review_score"),
+        mean_double("avg_review_score").alias("avg_review_score"),
     )
     return agg.withColumn(
         "late_rate", F.when(F.col("delivered_orders") != 0, _late_rate(F.col("late_orders"), F.col("delivered_orders")))
@@ -208,7 +209,7 @@ def seller_region_view(
     )
     order_rev = fct_orders.filter(is_valid_order()).agg(F.sum("gross_revenue").cast(SUM).alias("order_revenue"))
     out = role_df.join(n_sellers, "role", "left").join(mart_rev, "role", "left").join(item_rev, "role", "left")
-    out = out.crossJoin(order_rev)
+    out = out.withColumn("order_revenue", order_rev.scalar())
     return out.select(
         "role", F.coalesce("sellers", F.lit(0).cast("long")).alias("sellers"), "mart_revenue", "item_revenue",
         "order_revenue",
@@ -219,7 +220,7 @@ def report_total_check(mart: DataFrame, fct_orders: DataFrame) -> DataFrame:
     """The seller mart's revenue equals the order revenue of valid orders to the cent."""
     a = mart.agg(F.sum("revenue").cast(SUM).alias("seller_revenue"))
     b = fct_orders.filter(is_valid_order()).agg(F.sum("gross_revenue").cast(SUM).alias("revenue"))
-    j = a.crossJoin(b)
+    j = side_by_side(a, b)
     diff = (F.col("seller_revenue") - F.col("revenue")).cast(DecimalType(23, 2))
     return j.select(
         "seller_revenue", "revenue", diff.alias("difference"),
