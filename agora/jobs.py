@@ -8,15 +8,24 @@ session's checkpoint folder and return what they wrote).
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.operators.scalars import side_by_side
-from agora.plans import dashboards, facts, history, measures, quality, reports, sellers
+from agora.plans import (
+    dashboards, facts, fingerprint, history, incremental, load, marts, measures, quality, reconcile, reports, sellers,
+    temporal, warehouse_build,
+)
+from agora.plans.load import LOOKBACK, RawStore
+from agora.plans.schedule import RunSchedule
 from agora.plans.warehouse import DAILY_RUNS, Warehouse
+from agora.schemas import CHANGE_LOGS, ORDER_HEADERS, ORDER_ITEMS, TABLES
+from agora.session import checkpoint_root, work_dir
+from agora.sources import conform, csv_io, sample
 from agora.sources.changelog import SourceSet
+from agora.streaming import refresh, upsert
 
 #: Last daily cutoff, the watermark that reconciliation compares against.
 LAST_CUTOFF = DAILY_RUNS.last
@@ -415,3 +424,328 @@ def quality_gate(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
     return quality.quality_gate(_check_models(wh), _current_tables(_src(spark, source_dir)))
 
+
+
+# ---- temporal views ---------------------------------------------------------------------
+
+def milestone_reach(spark, source_dir) -> DataFrame:
+    return temporal.milestone_reach(_src(spark, source_dir).current("order_headers"))
+
+
+def order_state_as_of(spark, source_dir, t: datetime = datetime(2017, 11, 24, 12, 0, 0)) -> DataFrame:
+    return temporal.order_state_as_of(_src(spark, source_dir).log("order_headers"), t)
+
+
+def review_visibility(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    return temporal.review_visibility(s.current("order_reviews"), s.current("order_headers"))
+
+
+def review_state_as_of(spark, source_dir, t: datetime = datetime(2018, 1, 15)) -> DataFrame:
+    s = _src(spark, source_dir)
+    return temporal.review_state_as_of(s.current("order_reviews"), s.current("order_headers"), t)
+
+
+def first_seen(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    return temporal.first_seen(s.current("order_items"), s.current("order_headers"))
+
+
+def timeline_bounds(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    return temporal.timeline_bounds(s.current("order_headers"), s.current("order_reviews"))
+
+
+def changes_between(
+    spark, source_dir, a: datetime = datetime(2018, 3, 1), b: datetime = datetime(2018, 3, 8)
+) -> DataFrame:
+    return temporal.changes_between(_src(spark, source_dir).change_logs, a, b)
+
+
+def change_replay_equivalence(spark, source_dir, seed: int = 42) -> DataFrame:
+    checkpoint_root(spark)
+    cuts = temporal.random_cuts(40, datetime(2016, 10, 1), datetime(2018, 11, 10), seed)
+    return temporal.change_replay_equivalence(_src(spark, source_dir).change_logs, cuts)
+
+
+# ---- loading ----------------------------------------------------------------------------
+
+RAW_COLUMNS = ["_src_created_at", "_src_updated_at", "_loaded_at"]
+
+
+def _loaded_store(spark, source_dir, purpose: str) -> tuple[RawStore, SourceSet]:
+    s = _src(spark, source_dir)
+    store = RawStore(spark, work_dir(spark, purpose))
+    store.load(s.change_logs, DAILY_RUNS, LOOKBACK)
+    return store, s
+
+
+def incremental_raw_load(spark, source_dir) -> DataFrame:
+    """All daily runs as one retry-safe batch; returns the raw order headers."""
+    store, _ = _loaded_store(spark, source_dir, "raw-load")
+    return store.raw("order_headers").select(*ORDER_HEADERS.column_names, *RAW_COLUMNS)
+
+
+def load_run_audit(spark, source_dir) -> DataFrame:
+    store, _ = _loaded_store(spark, source_dir, "raw-audit")
+    return load.audit_rows(store.run_log())
+
+
+def retry_safe_load(spark, source_dir, fail_at: datetime = datetime(2017, 6, 1)) -> DataFrame:
+    """Daily loads where the run at ``fail_at`` fails after writing ``order_items`` and is
+    retried; raises if the failure became visible to readers."""
+    s = _src(spark, source_dir)
+    store = RawStore(spark, work_dir(spark, "raw-retry"))
+    logs = s.change_logs
+    store.load(logs, RunSchedule.daily(DAILY_RUNS.first, fail_at - timedelta(days=1)), LOOKBACK)
+    before = (store.committed_batches(), store.watermark(), store.raw("order_items").count())
+    try:
+        store.load(logs, RunSchedule.single(fail_at), LOOKBACK, fail_after="order_items")
+    except load.LoadFailed:
+        pass
+    after = (store.committed_batches(), store.watermark(), store.raw("order_items").count())
+    if sorted(before[0]) != sorted(after[0]) or before[1:] != after[1:]:
+        raise load.LoadFailed("a failed load attempt became visible")
+    store.load(logs, RunSchedule.single(fail_at), LOOKBACK)
+    store.load(logs, RunSchedule.daily(fail_at + timedelta(days=1), DAILY_RUNS.last), LOOKBACK)
+    return store.raw("order_items").select(*ORDER_ITEMS.column_names, *RAW_COLUMNS)
+
+
+def rerun_idempotence(spark, source_dir, cutoff: datetime = datetime(2018, 11, 11)) -> DataFrame:
+    """After the daily loads, one run with a ten-year lookback: keys extracted and applied."""
+    store, _ = _loaded_store(spark, source_dir, "raw-rerun")
+    s = _src(spark, source_dir)
+    store.load(s.change_logs, RunSchedule.single(cutoff), timedelta(days=3653))
+    last = store.run_log().orderBy(F.col("watermark_to").desc()).limit(1)
+    return last.select(F.explode("extracted").alias("table_name", "extracted"), "applied").select(
+        "table_name", "extracted", F.col("applied")[F.col("table_name")].alias("applied")
+    )
+
+
+def late_commit_recovery(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    parts = [load.late_commit_versions(s.log(n), CHANGE_LOGS[n], DAILY_RUNS, LOOKBACK) for n in CHANGE_LOGS]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def _replayed_raw(s: SourceSet) -> dict[str, DataFrame]:
+    return load.replay_raw(s.change_logs, DAILY_RUNS, LOOKBACK)
+
+
+def source_freshness(spark, source_dir, now: datetime = datetime(2018, 11, 12, 6, 0, 0)) -> DataFrame:
+    return quality.source_freshness(_replayed_raw(_src(spark, source_dir)), now)
+
+
+def raw_row_counts(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    parts = [s.current(n).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count")
+             for n in TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    total = out.agg(F.sum("row_count").cast("long").alias("row_count")).select(F.lit("total").alias("table_name"), "row_count")
+    return out.unionByName(total)
+
+
+def source_conform(spark, source_dir) -> DataFrame:
+    return conform.conform_location(_src(spark, source_dir).current("sellers")).select(
+        "seller_id", "zip_code_prefix", "city", "state"
+    )
+
+
+# ---- reconciliation ---------------------------------------------------------------------
+
+def _diffs(spark, source_dir):
+    s = _src(spark, source_dir)
+    raws = _replayed_raw(s)
+    return s, raws, reconcile.compare_all(s.change_logs, raws, LAST_CUTOFF)
+
+
+def reconcile_missing(spark, source_dir) -> DataFrame:
+    return reconcile.reconcile_missing(_diffs(spark, source_dir)[2])
+
+
+def reconcile_stale(spark, source_dir) -> DataFrame:
+    return reconcile.reconcile_stale(_diffs(spark, source_dir)[2])
+
+
+def reconcile_phantom(spark, source_dir) -> DataFrame:
+    return reconcile.reconcile_phantom(_diffs(spark, source_dir)[2])
+
+
+def _source_totals(s: SourceSet, raws) -> DataFrame:
+    w = LAST_CUTOFF
+    return reconcile.reconcile_source_totals(
+        reconcile.source_state_at(s.log("order_items"), ORDER_ITEMS.key, w), raws["order_items"],
+        reconcile.source_state_at(s.log("order_payments"), CHANGE_LOGS["order_payments"].key, w), raws["order_payments"], w,
+    )
+
+
+def reconcile_source_totals(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    return _source_totals(s, _replayed_raw(s))
+
+
+def _raw_warehouse(s: SourceSet, raws) -> Warehouse:
+    current = dict(raws)
+    current["category_translation"] = s.log("category_translation")
+    return Warehouse(s.spark, current, customers_log=s.log("customers"))
+
+
+def reconcile_mart_totals(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    raws = _replayed_raw(s)
+    return reconcile.reconcile_mart_totals(raws, _raw_warehouse(s, raws).models())
+
+
+def reconcile_report(spark, source_dir) -> DataFrame:
+    s, raws, diffs = _diffs(spark, source_dir)
+    report = reconcile.reconcile_report(
+        diffs, _source_totals(s, raws), reconcile.reconcile_mart_totals(raws, _raw_warehouse(s, raws).models()),
+        list(CHANGE_LOGS),
+    )
+    return report
+
+
+# ---- build, export, compare -------------------------------------------------------------
+
+def star_schema_build(spark, source_dir) -> DataFrame:
+    """Full refresh: write the ten models (facts partitioned by month), run the quality
+    gate over the written tables, and mark the build usable only if it passes."""
+    s = _src(spark, source_dir)
+    wh = Warehouse.from_sources(s)
+    build = warehouse_build.write_models(wh, work_dir(spark, "star"))
+    gate = warehouse_build.gate_written(build, wh, _current_tables(s))
+    warehouse_build.mark_usable(build, gate)
+    return warehouse_build.row_counts(build)
+
+
+def table_fingerprint(spark, source_dir) -> DataFrame:
+    return fingerprint.fingerprints(_contract_models(_wh(spark, source_dir)))
+
+
+def _contract_models(wh: Warehouse) -> dict[str, DataFrame]:
+    return {n: df.drop("_loaded_at") for n, df in wh.models().items()}
+
+
+def export_marts_csv(spark, source_dir) -> DataFrame:
+    return csv_io.export_csv(_contract_models(_wh(spark, source_dir)), work_dir(spark, "csv-export"))
+
+
+def import_marts_csv(spark, source_dir) -> DataFrame:
+    models = _contract_models(_wh(spark, source_dir))
+    out = work_dir(spark, "csv-roundtrip")
+    csv_io.export_csv(models, out)
+    return csv_io.round_trip_report(models, out)
+
+
+def closed_sample(spark, source_dir, n: int = 1500, seed: int = 7) -> DataFrame:
+    s = _src(spark, source_dir)
+    logs = {**s.change_logs, "category_translation": s.log("category_translation")}
+    out = work_dir(spark, "sample")
+    sample.write_sample(sample.closed_sample(logs, n, seed), out)
+    return sample.sample_counts(spark, out)
+
+
+def schema_change_guard(spark, source_dir) -> DataFrame:
+    """Compare a freshly computed order fact with the stored one; rows mean the build
+    must stop before writing."""
+    wh = _wh(spark, source_dir)
+    target_dir = work_dir(spark, "schema-guard")
+    wh.fct_orders.write.parquet(target_dir)
+    stored = spark.read.parquet(target_dir)
+    return incremental.schema_differences(stored, _wh(spark, source_dir).fct_orders)
+
+
+def _incremental_build(spark, s: SourceSet, batches: list[RunSchedule]):
+    """Daily loads in consecutive batches; after each, merge recomputed fact rows."""
+    store = RawStore(spark, work_dir(spark, "incr-raw"))
+    facts_store = incremental.FactStore(spark, work_dir(spark, "incr-facts"))
+    logs = s.change_logs
+    old_history = None
+    for sched in batches:
+        result = store.load(logs, sched, LOOKBACK)
+        raws = {n: store.raw(n) for n in CHANGE_LOGS}
+        delta = {n: store.delta(n, result.batch_id) for n in CHANGE_LOGS}
+        new_history = history.replay_snapshots(logs["customers"], RunSchedule.daily(DAILY_RUNS.first, sched.last))
+        new_history = new_history.checkpoint()
+        people = incremental.changed_people(old_history, new_history)
+        facts_store.apply(incremental.recompute(raws, delta, new_history, people))
+        old_history = new_history
+    return store, facts_store, old_history
+
+
+def monthly_batches(schedule: RunSchedule) -> list[RunSchedule]:
+    """Split a daily schedule into consecutive batches, one per calendar month."""
+    out, start = [], schedule.first
+    while start <= schedule.last:
+        nxt = (start.replace(day=1) + timedelta(days=32)).replace(day=1)
+        end = min(nxt - timedelta(days=1), schedule.last)
+        out.append(RunSchedule.daily(start, end))
+        start = nxt
+    return out
+
+
+def incremental_fact_merge(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    _, facts_store, _ = _incremental_build(spark, s, monthly_batches(DAILY_RUNS))
+    return facts_store.current("fct_orders").select(
+        "order_id", "customer_sk", "gross_revenue", "payment_value", "order_status", "customer_order_number", "is_late"
+    )
+
+
+def rebuild_equivalence(spark, source_dir) -> DataFrame:
+    """Incremental build against a full refresh over the same raw tables and history, and
+    the full refresh run again."""
+    s = _src(spark, source_dir)
+    store, facts_store, hist = _incremental_build(spark, s, monthly_batches(DAILY_RUNS))
+    raws = {n: store.raw(n) for n in CHANGE_LOGS}
+    current = {**raws, "category_translation": s.log("category_translation")}
+    full = Warehouse(spark, current, history_table=hist)
+    rerun = Warehouse(spark, current, history_table=hist)
+    inc = Warehouse(spark, current, history_table=hist)
+    inc_models = dict(_contract_models(inc))
+    for name in incremental.FACT_KEYS:
+        inc_models[name] = facts_store.current(name).drop("_loaded_at")
+    inc_models["mart_seller_monthly"] = marts.mart_seller_monthly(
+        inc_models["fct_orders"], inc_models["fct_order_items"], inc_models["fct_reviews"], inc.dim_seller)
+    inc_models["mart_customer_cohorts"] = marts.mart_customer_cohorts(inc_models["fct_orders"])
+    full_models, rerun_models = _contract_models(full), _contract_models(rerun)
+    rows = []
+    fp = {k: fingerprint.fingerprints(m).collect() for k, m in
+          (("inc", inc_models), ("full", full_models), ("rerun", rerun_models))}
+    by = {k: {r["model_name"]: (r["row_count"], r["fingerprint"]) for r in v} for k, v in fp.items()}
+    for name in inc_models:
+        diff = fingerprint.differing_rows(inc_models[name], full_models[name]).count()
+        rows.append((name, by["inc"][name] == by["full"][name], by["rerun"][name] == by["full"][name], diff))
+    return spark.createDataFrame(
+        rows, "model_name string, incremental_equals_full boolean, rerun_equals_full boolean, differing_rows bigint"
+    )
+
+
+# ---- streaming --------------------------------------------------------------------------
+
+def _stream_paths(source_dir: str) -> dict[str, str]:
+    """File-stream paths of the change logs (a glob matching each table's file or folder)."""
+    return {n: f"{source_dir.rstrip('/')}/{n}.parquet*" for n in CHANGE_LOGS}
+
+
+def stream_upsert(spark, source_dir) -> DataFrame:
+    """Stream every change log into raw tables until the input is drained; returns the
+    surveys table as the upserts left it."""
+    root = work_dir(spark, "stream-upsert")
+    for q in upsert.start_upserts(spark, _stream_paths(source_dir), f"{root}/raw", f"{root}/_checkpoints"):
+        q.awaitTermination()
+    table = upsert.VersionedTable(spark, f"{root}/raw/order_reviews", CHANGE_LOGS["order_reviews"])
+    return table.current().select(*CHANGE_LOGS["order_reviews"].column_names, "created_at", "updated_at")
+
+
+def stream_refresh(spark, source_dir) -> DataFrame:
+    """Run the per-micro-batch refresh over the change-log streams; one result row per batch."""
+    root = work_dir(spark, "stream-refresh")
+    job = refresh.RefreshJob(spark, root, _src(spark, source_dir).log("category_translation"))
+    refresh.start_refresh(spark, _stream_paths(source_dir), job, f"{root}/_checkpoint").awaitTermination()
+    return job.results()

@@ -28,6 +28,7 @@ from datetime import datetime, timedelta, timezone
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from agora.operators.versions import newest_per_key
 from agora.plans.schedule import RunSchedule
@@ -216,6 +217,13 @@ class RawStore:
         w = Window.orderBy("watermark_to")
         return log.withColumn("global_run_no", F.row_number().over(w).cast("int"))
 
+    def delta(self, name: str, batch_id: str) -> DataFrame:
+        """Rows that one committed batch applied to a table."""
+        spec = CHANGE_LOGS[name]
+        return self.spark.read.schema(spec.raw_schema.add("run_no", IntegerType())).parquet(
+            f"{self._table_dir(name)}/batch={batch_id}"
+        )
+
     def committed_batches(self) -> list[str]:
         return [r["batch"] for r in self.run_log().select("batch").distinct().collect()]
 
@@ -235,7 +243,7 @@ class RawStore:
         """The raw table: newest applied version per key among committed batches."""
         spec = CHANGE_LOGS[name]
         batches = self.committed_batches() if batches is None else batches
-        schema = spec.raw_schema.add("run_no", "int").add("batch", "string")
+        schema = spec.raw_schema.add("run_no", IntegerType()).add("batch", StringType())
         try:
             rows = self.spark.read.schema(schema).parquet(self._table_dir(name))
         except AnalysisException:
