@@ -143,3 +143,14 @@ def pad_zip(c: ColumnOrName) -> Column:
         .when(t.rlike(r"^[0-9]{1,4}$"), F.lpad(t, 5, "0"))
         .otherwise(t)
     )
+
+
+def half_up_sql(num: str, den: str, scale: int) -> str:
+    """DuckDB SQL text: ``num / den`` rounded half away from zero to ``scale`` places,
+    computed in integer arithmetic (for reference SQL over the same tables)."""
+    q = (
+        f"(CASE WHEN ({den}) IS NULL OR ({den}) = 0 OR ({num}) IS NULL THEN NULL ELSE "
+        f"sign({num}) * sign({den}) * ((2 * {10 ** scale} * abs(({num})::HUGEINT) + abs(({den})::HUGEINT)) "
+        f"// (2 * abs(({den})::HUGEINT))) END)::DECIMAL(38,0)"
+    )
+    return q if scale == 0 else f"({q} * {'0.' + '0' * (scale - 1) + '1'})"

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from agora.functions import exact_mean, is_valid_order, percent
-from agora.plans.facts import SUM
+from agora.functions.columns import half_up_sql
+from agora.plans.facts import CURRENT_ROWS_SQL, ORDER_FACT_SQL, SUM
+from agora.plans.marts import COHORTS_SQL
 
 
 def _valid(fct_orders: DataFrame) -> DataFrame:
@@ -185,3 +187,69 @@ def approx_active_customers(fct_orders: DataFrame, dim_customer: DataFrame, rsd:
         F.count(F.lit(1)).alias("orders"), F.approx_count_distinct("customer_unique_id", rsd).alias("_approx")
     )
     return agg.select("month", "state", "orders", F.least("_approx", "orders").cast("long").alias("approx_customers"))
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+_FO = "WITH " + ORDER_FACT_SQL + "\n"
+
+TOTAL_REVENUE_SQL = _FO + "SELECT sum(gross_revenue)::DECIMAL(22,2) AS revenue FROM fo WHERE is_valid"
+
+ORDER_COUNT_SQL = _FO + "SELECT count(*) AS orders FROM fo WHERE is_valid"
+
+AVG_ORDER_VALUE_WITH_ITEMS_SQL = _FO + (
+    "SELECT " + half_up_sql("sum(gross_revenue * 100)", "count(*) * 100", 2)
+    + "::DECIMAL(22,2) AS avg_order_value FROM fo WHERE is_valid AND item_count > 0"
+)
+
+REPEAT_CUSTOMER_SHARE_SQL = _FO + (
+    "SELECT " + half_up_sql(
+        "100 * count(DISTINCT CASE WHEN customer_order_number > 1 THEN customer_unique_id END)",
+        "count(DISTINCT customer_unique_id)", 2,
+    ) + "::DECIMAL(10,2) AS repeat_pct FROM fo WHERE is_valid"
+)
+
+REVENUE_BY_MONTH_SQL = _FO + """SELECT month, sum(gross_revenue)::DECIMAL(22,2) AS revenue, count(*) AS orders
+FROM fo WHERE is_valid AND purchased_at >= TIMESTAMP '2016-01-01' AND purchased_at < TIMESTAMP '2020-01-01' GROUP BY month"""
+
+TOP_CATEGORIES_SQL = "WITH " + CURRENT_ROWS_SQL + """,
+cats AS (SELECT p.product_id, coalesce(t.category_name_english, p.category_name, 'unknown') AS category
+         FROM cur_products p LEFT JOIN category_translation t ON p.category_name = t.category_name)
+SELECT c.category, sum(i.price + i.freight_value)::DECIMAL(22,2) AS revenue
+FROM cur_items i JOIN cur_orders o USING (order_id) JOIN cats c ON i.product_id = c.product_id
+WHERE o.order_status IS NOT NULL AND o.order_status NOT IN ('canceled', 'unavailable')
+GROUP BY c.category ORDER BY revenue DESC NULLS LAST, c.category LIMIT 10"""
+
+PAYMENT_MIX_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT p.payment_type, sum(p.payment_value)::DECIMAL(22,2) AS value FROM cur_payments p JOIN cur_orders o USING (order_id)
+GROUP BY p.payment_type"""
+
+MULTI_ORDER_CUSTOMERS_SQL = _FO + """SELECT count(*) FILTER (WHERE n > 1) AS customers
+FROM (SELECT customer_unique_id, count(*) AS n FROM fo GROUP BY customer_unique_id)"""
+
+LATE_RATE_BY_MONTH_SQL = _FO + "SELECT month, " + half_up_sql("100 * count(*) FILTER (WHERE is_late)", "count(*)", 2) + (
+    "::DECIMAL(10,2) AS late_pct, " + half_up_sql("sum(delivery_days * 100)", "100 * count(delivery_days)", 1)
+    + "::DECIMAL(12,1) AS avg_delivery_days FROM fo_days WHERE is_delivered AND purchased_at >= TIMESTAMP '2016-01-01' "
+    "AND purchased_at < TIMESTAMP '2020-01-01' GROUP BY month"
+)
+
+REVIEW_SCORE_BY_DELAY_SQL = _FO + """SELECT CASE WHEN f.delay_days <= -10 THEN '1. 10+ days early' WHEN f.delay_days <= 0 THEN '2. on time'
+  WHEN f.delay_days <= 7 THEN '3. 1-7 days late' ELSE '4. 8+ days late' END AS delay_bucket,
+  """ + half_up_sql("sum(r.score)", "count(*)", 2) + """::DECIMAL(10,2) AS avg_score, count(*) AS reviews
+FROM fo f JOIN cur_reviews r USING (order_id) WHERE f.is_delivered AND r.score IS NOT NULL GROUP BY delay_bucket"""
+
+LATE_DELIVERY_PCT_SQL = _FO + "SELECT " + half_up_sql("100 * count(*) FILTER (WHERE is_late)", "count(*)", 2) + (
+    "::DECIMAL(10,2) AS late_pct FROM fo WHERE is_delivered"
+)
+
+MEDIAN_DELIVERY_DAYS_SQL = _FO + (
+    "SELECT quantile_cont(delivery_days, 0.5)::DOUBLE AS median_days FROM fo_days WHERE is_delivered AND delivery_days IS NOT NULL"
+)
+
+COHORT_MATRIX_SQL = "WITH " + COHORTS_SQL + "\nSELECT strftime(cohort_month, '%Y-%m') AS cohort, max(cohort_size) AS customers, " + ", ".join(
+    f"max(CASE WHEN months_since_first = {m} THEN round(retention_rate * 100, 2) END)::DECIMAL(10,2) AS m{m}" for m in range(1, 13)
+) + " FROM cohorts GROUP BY cohort_month"
+
+RETENTION_CURVE_SQL = "WITH " + COHORTS_SQL + "\nSELECT months_since_first AS month_n, " + half_up_sql(
+    "100 * sum(active_customers)", "sum(cohort_size)", 3
+) + "::DECIMAL(10,3) AS retention_pct FROM cohorts WHERE months_since_first BETWEEN 1 AND 12 GROUP BY months_since_first"

@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from agora.functions import date_key, month_start, seconds_between, surrogate_key
+from agora.functions.columns import half_up_sql
 from agora.operators.sequence import sequence_number
 
 SUM = DecimalType(22, 2)
-ZERO = F.lit(0).cast(SUM)
+def _zero():
+    return F.lit(0).cast(SUM)
 
 FCT_ORDERS_COLUMNS = [
     "order_id", "customer_sk", "customer_unique_id", "purchase_date_key", "order_status", "purchased_at",
@@ -65,10 +67,10 @@ def with_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> Dat
         {
             "item_count": F.coalesce("item_count", F.lit(0).cast("long")),
             "seller_count": F.coalesce("seller_count", F.lit(0).cast("long")),
-            "items_value": F.coalesce("items_value", ZERO),
-            "freight_value": F.coalesce("freight_value", ZERO),
-            "gross_revenue": F.coalesce("gross_revenue", ZERO),
-            "payment_value": F.coalesce("payment_value", ZERO),
+            "items_value": F.coalesce("items_value", _zero()),
+            "freight_value": F.coalesce("freight_value", _zero()),
+            "gross_revenue": F.coalesce("gross_revenue", _zero()),
+            "payment_value": F.coalesce("payment_value", _zero()),
         }
     )
 
@@ -221,3 +223,72 @@ def fct_reviews(stg_reviews: DataFrame) -> DataFrame:
 def purchase_month(df: DataFrame, key: str = "purchase_date_key") -> Column:
     """Month start from a ``yyyymmdd`` key."""
     return month_start(F.to_date(F.col(key).cast("string"), "yyyyMMdd"))
+
+
+# ---- reference SQL (DuckDB, tables registered as views under their names) --------------
+
+def _newest(table: str, key: str) -> str:
+    return f"SELECT * FROM {table} QUALIFY row_number() OVER (PARTITION BY {key} ORDER BY updated_at DESC) = 1"
+
+
+#: Current rows of every change log, as common table expressions.
+CURRENT_ROWS_SQL = f"""
+cur_orders AS ({_newest('order_headers', 'order_id')}),
+cur_items AS ({_newest('order_items', 'order_id, order_item_id')}),
+cur_payments AS ({_newest('order_payments', 'order_id, payment_sequential')}),
+cur_reviews AS ({_newest('order_reviews', 'review_id, order_id')}),
+cur_products AS ({_newest('products', 'product_id')}),
+cur_sellers AS ({_newest('sellers', 'seller_id')}),
+cur_customers AS ({_newest('customers', 'customer_unique_id')})"""
+
+#: The order fact without the address version (``fo``), over the current rows.
+ORDER_FACT_SQL = CURRENT_ROWS_SQL + """,
+item_totals AS (
+  SELECT order_id, count(*) AS item_count, count(DISTINCT seller_id) AS seller_count,
+         sum(price) AS items_value, sum(freight_value) AS freight_value, sum(price + freight_value) AS gross_revenue
+  FROM cur_items GROUP BY order_id),
+payment_totals AS (SELECT order_id, sum(payment_value) AS payment_value FROM cur_payments GROUP BY order_id),
+fo AS (
+  SELECT o.order_id, o.customer_unique_id, o.order_status, o.purchased_at, o.approved_at, o.delivered_carrier_at,
+         o.delivered_customer_at, o.estimated_delivery_date,
+         (year(o.purchased_at) * 10000 + month(o.purchased_at) * 100 + day(o.purchased_at))::INTEGER AS purchase_date_key,
+         date_trunc('month', o.purchased_at)::DATE AS month,
+         coalesce(i.item_count, 0) AS item_count, coalesce(i.seller_count, 0) AS seller_count,
+         coalesce(i.items_value, 0)::DECIMAL(22,2) AS items_value, coalesce(i.freight_value, 0)::DECIMAL(22,2) AS freight_value,
+         coalesce(i.gross_revenue, 0)::DECIMAL(22,2) AS gross_revenue, coalesce(p.payment_value, 0)::DECIMAL(22,2) AS payment_value,
+         coalesce(o.order_status = 'delivered' AND o.delivered_customer_at IS NOT NULL, false) AS is_delivered,
+         date_diff('second', o.purchased_at, o.delivered_customer_at) AS delivery_seconds,
+         (o.delivered_customer_at::DATE - o.estimated_delivery_date)::INTEGER AS delay_days,
+         coalesce(o.delivered_customer_at::DATE > o.estimated_delivery_date, false) AS is_late,
+         row_number() OVER (PARTITION BY o.customer_unique_id ORDER BY o.purchased_at ASC NULLS LAST, o.order_id) AS customer_order_number,
+         date_trunc('month', min(o.purchased_at) OVER (PARTITION BY o.customer_unique_id))::DATE AS cohort_month,
+         o.order_status IS NOT NULL AND o.order_status NOT IN ('canceled', 'unavailable') AS is_valid
+  FROM cur_orders o LEFT JOIN item_totals i USING (order_id) LEFT JOIN payment_totals p USING (order_id)),
+fo_days AS (SELECT *, """ + half_up_sql("delivery_seconds", "86400", 2) + """::DECIMAL(12,2) AS delivery_days FROM fo)"""
+
+ORDER_ROLLUP_SQL = "WITH " + ORDER_FACT_SQL + """
+SELECT order_id, item_count, seller_count, items_value, freight_value, gross_revenue, payment_value FROM fo"""
+
+DELIVERY_METRICS_SQL = "WITH " + ORDER_FACT_SQL + """
+SELECT order_id, is_delivered, delivery_days, delay_days, is_late FROM fo_days"""
+
+CUSTOMER_ORDER_SEQUENCE_SQL = "WITH " + ORDER_FACT_SQL + """
+SELECT order_id, customer_unique_id, customer_order_number, customer_order_number = 1 AS is_first_order, cohort_month FROM fo"""
+
+FCT_ORDER_ITEMS_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT i.order_id, i.order_item_id, md5(coalesce(i.product_id, '~')) AS product_sk, md5(coalesce(i.seller_id, '~')) AS seller_sk,
+       (year(o.purchased_at) * 10000 + month(o.purchased_at) * 100 + day(o.purchased_at))::INTEGER AS purchase_date_key,
+       o.order_status, i.shipping_limit_at, i.price, i.freight_value, (i.price + i.freight_value)::DECIMAL(13,2) AS item_revenue
+FROM cur_items i JOIN cur_orders o USING (order_id)"""
+
+FCT_PAYMENTS_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT p.order_id, p.payment_sequential,
+       (year(o.purchased_at) * 10000 + month(o.purchased_at) * 100 + day(o.purchased_at))::INTEGER AS purchase_date_key,
+       p.payment_type, p.installments, p.payment_value
+FROM cur_payments p JOIN cur_orders o USING (order_id)"""
+
+FCT_REVIEWS_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT review_id, order_id, (year(sent_at) * 10000 + month(sent_at) * 100 + day(sent_at))::INTEGER AS sent_date_key, score,
+       answered_at IS NOT NULL AS is_answered, nullif(trim(comment_message, ' '), '') IS NOT NULL AS has_comment, sent_at, answered_at,
+       """ + half_up_sql("date_diff('second', sent_at, answered_at)", "3600", 1) + """::DECIMAL(12,1) AS response_hours
+FROM cur_reviews"""
