@@ -31,8 +31,8 @@ from agora.streaming import refresh, upsert
 LAST_CUTOFF = DAILY_RUNS.last
 
 
-def _wh(spark: SparkSession, source_dir: str) -> Warehouse:
-    return Warehouse.from_sources(SourceSet(spark, source_dir))
+def _wh(spark: SparkSession, source_dir: str, persist: bool = False) -> Warehouse:
+    return Warehouse.from_sources(SourceSet(spark, source_dir), persist=persist)
 
 
 def _src(spark: SparkSession, source_dir: str) -> SourceSet:
@@ -353,6 +353,14 @@ def _current_tables(s: SourceSet) -> dict[str, DataFrame]:
     return {n: s.current(n) for n in ("order_headers", "order_items", "order_payments", "order_reviews", "products", "sellers")}
 
 
+def _staged_tables(wh: Warehouse) -> dict[str, DataFrame]:
+    """Current rows of the checked tables, taken from the (persisted) staging views."""
+    return {
+        "order_headers": wh.stg_orders, "order_items": wh.stg_order_items, "order_payments": wh.stg_payments,
+        "order_reviews": wh.stg_reviews, "products": wh.current["products"], "sellers": wh.current["sellers"],
+    }
+
+
 def check_not_null(spark, source_dir) -> DataFrame:
     return quality.check_not_null(_check_models(_wh(spark, source_dir)))
 
@@ -421,8 +429,9 @@ def check_score_iff_answered(spark, source_dir) -> DataFrame:
 
 
 def quality_gate(spark, source_dir) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return quality.quality_gate(_check_models(wh), _current_tables(_src(spark, source_dir)))
+    """The whole suite over models persisted once for all checks."""
+    wh = _wh(spark, source_dir, persist=True)
+    return quality.quality_gate(_check_models(wh), _staged_tables(wh))
 
 
 
@@ -616,11 +625,13 @@ def star_schema_build(spark, source_dir) -> DataFrame:
     """Full refresh: write the ten models (facts partitioned by month), run the quality
     gate over the written tables, and mark the build usable only if it passes."""
     s = _src(spark, source_dir)
-    wh = Warehouse.from_sources(s)
+    wh = Warehouse.from_sources(s, persist=True)
     build = warehouse_build.write_models(wh, work_dir(spark, "star"))
-    gate = warehouse_build.gate_written(build, wh, _current_tables(s))
+    gate = warehouse_build.gate_written(build, wh, _staged_tables(wh))
     warehouse_build.mark_usable(build, gate)
-    return warehouse_build.row_counts(build)
+    counts = warehouse_build.row_counts(build)
+    wh.release()
+    return counts
 
 
 def table_fingerprint(spark, source_dir) -> DataFrame:
@@ -678,11 +689,17 @@ def _incremental_build(spark, s: SourceSet, batches: list[RunSchedule]):
     return store, facts_store, old_history
 
 
-def monthly_batches(schedule: RunSchedule) -> list[RunSchedule]:
-    """Split a daily schedule into consecutive batches, one per calendar month."""
+def load_batches(schedule: RunSchedule, months: int = 3) -> list[RunSchedule]:
+    """Split a daily schedule into consecutive load batches of ``months`` calendar months.
+
+    Every daily cutoff stays a run of its own; a batch is what one scheduled job
+    invocation loads before the facts are merged.
+    """
     out, start = [], schedule.first
     while start <= schedule.last:
-        nxt = (start.replace(day=1) + timedelta(days=32)).replace(day=1)
+        nxt = start.replace(day=1)
+        for _ in range(months):
+            nxt = (nxt + timedelta(days=32)).replace(day=1)
         end = min(nxt - timedelta(days=1), schedule.last)
         out.append(RunSchedule.daily(start, end))
         start = nxt
@@ -691,7 +708,7 @@ def monthly_batches(schedule: RunSchedule) -> list[RunSchedule]:
 
 def incremental_fact_merge(spark, source_dir) -> DataFrame:
     s = _src(spark, source_dir)
-    _, facts_store, _ = _incremental_build(spark, s, monthly_batches(DAILY_RUNS))
+    _, facts_store, _ = _incremental_build(spark, s, load_batches(DAILY_RUNS))
     return facts_store.current("fct_orders").select(
         "order_id", "customer_sk", "gross_revenue", "payment_value", "order_status", "customer_order_number", "is_late"
     )
@@ -701,7 +718,7 @@ def rebuild_equivalence(spark, source_dir) -> DataFrame:
     """Incremental build against a full refresh over the same raw tables and history, and
     the full refresh run again."""
     s = _src(spark, source_dir)
-    store, facts_store, hist = _incremental_build(spark, s, monthly_batches(DAILY_RUNS))
+    store, facts_store, hist = _incremental_build(spark, s, load_batches(DAILY_RUNS))
     raws = {n: store.raw(n) for n in CHANGE_LOGS}
     current = {**raws, "category_translation": s.log("category_translation")}
     full = Warehouse(spark, current, history_table=hist)

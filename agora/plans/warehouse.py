@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agora.plans import dimensions, facts, history, marts, staging
 from agora.plans.schedule import RunSchedule
+from agora.session import checkpoint_root
 from agora.sources.changelog import SourceSet
 
 #: The daily snapshot and load schedule of the marketplace: every midnight of the span.
@@ -43,6 +44,7 @@ class Warehouse:
         history_table: DataFrame | None = None,
         schedule: RunSchedule = DAILY_RUNS,
         calendar: tuple[date, date] = CALENDAR,
+        persist: bool = False,
     ):
         self.spark = spark
         self.current = current
@@ -50,6 +52,27 @@ class Warehouse:
         self._history = history_table
         self.schedule = schedule
         self.calendar = calendar
+        self.persist = persist
+        self._persisted: list[DataFrame] = []
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Materialize a model that several later models and checks read (when enabled).
+
+        The model is checkpointed to the session's checkpoint folder: it is computed once,
+        survives the loss of an executor, and later plans start from a shallow scan
+        instead of re-analyzing the model's whole lineage.
+        """
+        if not self.persist:
+            return df
+        checkpoint_root(self.spark)
+        kept = df.checkpoint(eager=True)
+        self._persisted.append(kept)
+        return kept
+
+    def release(self) -> None:
+        for df in self._persisted:
+            df.unpersist()
+        self._persisted.clear()
 
     @classmethod
     def from_sources(cls, sources: SourceSet, **kw) -> "Warehouse":
@@ -61,15 +84,15 @@ class Warehouse:
     # staging
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return staging.stg_orders(self.current["order_headers"])
+        return self._keep(staging.stg_orders(self.current["order_headers"]))
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
-        return staging.stg_order_items(self.current["order_items"])
+        return self._keep(staging.stg_order_items(self.current["order_items"]))
 
     @cached_property
     def stg_payments(self) -> DataFrame:
-        return staging.stg_payments(self.current["order_payments"])
+        return self._keep(staging.stg_payments(self.current["order_payments"]))
 
     @cached_property
     def stg_products(self) -> DataFrame:
@@ -77,7 +100,7 @@ class Warehouse:
 
     @cached_property
     def stg_reviews(self) -> DataFrame:
-        return staging.stg_reviews(self.current["order_reviews"])
+        return self._keep(staging.stg_reviews(self.current["order_reviews"]))
 
     @cached_property
     def stg_sellers(self) -> DataFrame:
@@ -94,7 +117,7 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return history.dim_customer(self.history)
+        return self._keep(history.dim_customer(self.history))
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -102,37 +125,37 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return dimensions.dim_product(self.stg_products)
+        return self._keep(dimensions.dim_product(self.stg_products))
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return dimensions.dim_seller(self.stg_sellers)
+        return self._keep(dimensions.dim_seller(self.stg_sellers))
 
     # facts
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return facts.fct_orders(self.stg_orders, self.stg_order_items, self.stg_payments, self.dim_customer)
+        return self._keep(facts.fct_orders(self.stg_orders, self.stg_order_items, self.stg_payments, self.dim_customer))
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        return facts.fct_order_items(self.stg_order_items, self.stg_orders)
+        return self._keep(facts.fct_order_items(self.stg_order_items, self.stg_orders))
 
     @cached_property
     def fct_payments(self) -> DataFrame:
-        return facts.fct_payments(self.stg_payments, self.stg_orders)
+        return self._keep(facts.fct_payments(self.stg_payments, self.stg_orders))
 
     @cached_property
     def fct_reviews(self) -> DataFrame:
-        return facts.fct_reviews(self.stg_reviews)
+        return self._keep(facts.fct_reviews(self.stg_reviews))
 
     # marts
     @cached_property
     def mart_seller_monthly(self) -> DataFrame:
-        return marts.mart_seller_monthly(self.fct_orders, self.fct_order_items, self.fct_reviews, self.dim_seller)
+        return self._keep(marts.mart_seller_monthly(self.fct_orders, self.fct_order_items, self.fct_reviews, self.dim_seller))
 
     @cached_property
     def mart_customer_cohorts(self) -> DataFrame:
-        return marts.mart_customer_cohorts(self.fct_orders)
+        return self._keep(marts.mart_customer_cohorts(self.fct_orders))
 
     def model(self, name: str) -> DataFrame:
         if name not in MODEL_NAMES:
