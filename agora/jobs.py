@@ -540,8 +540,14 @@ def late_commit_recovery(spark, source_dir) -> DataFrame:
     return out
 
 
-def _replayed_raw(s: SourceSet) -> dict[str, DataFrame]:
-    return load.replay_raw(s.change_logs, DAILY_RUNS, LOOKBACK)
+def _replayed_raw(s: SourceSet, materialize: bool = False) -> dict[str, DataFrame]:
+    """Raw tables after the daily runs, replayed without writing; checkpointed when several
+    comparisons read them."""
+    raws = load.replay_raw(s.change_logs, DAILY_RUNS, LOOKBACK)
+    if materialize:
+        checkpoint_root(s.spark)
+        raws = {n: df.checkpoint() for n, df in raws.items()}
+    return raws
 
 
 def source_freshness(spark, source_dir, now: datetime = datetime(2018, 11, 12, 6, 0, 0)) -> DataFrame:
@@ -569,7 +575,7 @@ def source_conform(spark, source_dir) -> DataFrame:
 
 def _diffs(spark, source_dir):
     s = _src(spark, source_dir)
-    raws = _replayed_raw(s)
+    raws = _replayed_raw(s, materialize=True)
     return s, raws, reconcile.compare_all(s.change_logs, raws, LAST_CUTOFF)
 
 
@@ -606,7 +612,7 @@ def _raw_warehouse(s: SourceSet, raws) -> Warehouse:
 
 def reconcile_mart_totals(spark, source_dir) -> DataFrame:
     s = _src(spark, source_dir)
-    raws = _replayed_raw(s)
+    raws = _replayed_raw(s, materialize=True)
     return reconcile.reconcile_mart_totals(raws, _raw_warehouse(s, raws).models())
 
 
@@ -625,7 +631,7 @@ def star_schema_build(spark, source_dir) -> DataFrame:
     """Full refresh: write the ten models (facts partitioned by month), run the quality
     gate over the written tables, and mark the build usable only if it passes."""
     s = _src(spark, source_dir)
-    wh = Warehouse.from_sources(s, persist=True)
+    wh = Warehouse.from_sources(s, persist=("stg_orders", "stg_order_items", "stg_payments", "stg_reviews"))
     build = warehouse_build.write_models(wh, work_dir(spark, "star"))
     gate = warehouse_build.gate_written(build, wh, _staged_tables(wh))
     warehouse_build.mark_usable(build, gate)

@@ -25,6 +25,7 @@ import uuid
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -69,22 +70,18 @@ def _read_versions(log, schedule, lookback, watermark_from) -> DataFrame:
     return ev.filter(F.col("_first_run") <= F.col("_last_run"))
 
 
-def replay_table(
+def windowed_reads(
     log: DataFrame,
     spec: TableSpec,
     schedule: RunSchedule,
     lookback: timedelta = LOOKBACK,
     watermark_from: datetime = EPOCH,
     prior: DataFrame | None = None,
-    batch_id: str = "replay",
-) -> tuple[DataFrame, DataFrame]:
-    """Outcome of the runs of ``schedule`` on one table.
-
-    Returns ``(applied, per_run)``: the rows each run inserted or replaced, stamped with
-    lineage (``run_no``, ``_run_id``, ``_loaded_at`` = the run's cutoff as UTC), and one
-    row per run with ``extracted`` (distinct keys read) and ``applied`` counts. ``prior``
-    is the raw table before the first run (key columns and ``_src_updated_at``).
-    """
+) -> DataFrame:
+    """Every version some run of ``schedule`` reads, with its first and last reading run
+    and per-key window columns: whether it tops its first run's group, the newest
+    ``updated_at`` read by earlier runs (or held by ``prior``), and the reach of earlier
+    reading intervals. One shuffle by the table's key."""
     key = list(spec.key)
     reads = _read_versions(log, schedule, lookback, watermark_from)
     if prior is not None:
@@ -101,6 +98,19 @@ def replay_table(
             "_reach_before": F.max("_last_run").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
         }
     )
+    return reads.withColumn(
+        "_island",
+        F.sum(
+            F.when(F.col("_reach_before").isNull() | (F.col("_first_run") > F.col("_reach_before") + 1), 1).otherwise(0)
+        ).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
+    )
+
+
+def replay_outputs(
+    reads: DataFrame, spec: TableSpec, schedule: RunSchedule, batch_id: str = "replay"
+) -> tuple[DataFrame, DataFrame]:
+    """Applied rows with lineage, and per-run ``extracted`` / ``applied`` counts."""
+    key = list(spec.key)
     is_applied = F.col("_group_top") & (F.col("_seen").isNull() | (F.col("updated_at") > F.col("_seen")))
     applied = reads.filter(is_applied).select(
         *spec.column_names,
@@ -110,20 +120,14 @@ def replay_table(
         F.concat(F.lit(f"{batch_id}-"), F.lpad(F.col("_first_run").cast("string"), 5, "0")).alias("_run_id"),
         F.col("_first_run").cast("int").alias("run_no"),
     )
-    # Distinct keys read per run: merge each key's reading intervals into islands, then
-    # count coverage per run with +1/-1 events over the (small) run axis.
-    islands = reads.withColumn(
-        "_island",
-        F.sum(
-            F.when(F.col("_reach_before").isNull() | (F.col("_first_run") > F.col("_reach_before") + 1), 1).otherwise(0)
-        ).over(ordered.rowsBetween(Window.unboundedPreceding, 0)),
-    )
-    spans = islands.groupBy(*key, "_island").agg(F.min("_first_run").alias("_a"), F.max("_last_run").alias("_b"))
+    # Distinct keys read per run: each key's reading intervals merged into islands, then
+    # coverage per run from +1/-1 events over the (small) run axis.
+    spans = reads.groupBy(*key, "_island").agg(F.min("_first_run").alias("_a"), F.max("_last_run").alias("_b"))
     events = spans.select(
         F.explode(F.array(F.struct(F.col("_a").alias("run_no"), F.lit(1).alias("d")),
                           F.struct((F.col("_b") + 1).alias("run_no"), F.lit(-1).alias("d")))).alias("e")
     ).groupBy(F.col("e.run_no").cast("int").alias("run_no")).agg(F.sum("e.d").alias("d"))
-    runs = schedule.runs(log.sparkSession).select("run_no")
+    runs = schedule.runs(reads.sparkSession).select("run_no")
     coverage = runs.join(events, "run_no", "left").withColumn(
         "extracted",
         F.coalesce(F.sum("d").over(Window.orderBy("run_no").rowsBetween(Window.unboundedPreceding, 0)), F.lit(0)).cast("long"),
@@ -136,6 +140,26 @@ def replay_table(
     return applied, per_run
 
 
+def replay_table(
+    log: DataFrame,
+    spec: TableSpec,
+    schedule: RunSchedule,
+    lookback: timedelta = LOOKBACK,
+    watermark_from: datetime = EPOCH,
+    prior: DataFrame | None = None,
+    batch_id: str = "replay",
+) -> tuple[DataFrame, DataFrame]:
+    """Outcome of the runs of ``schedule`` on one table.
+
+    Returns ``(applied, per_run)``: the rows each run inserted or replaced, stamped with
+    lineage (``run_no``, ``_run_id``, ``_loaded_at`` = the run's cutoff as UTC), and one
+    row per run with ``extracted`` (distinct keys read) and ``applied`` counts. ``prior``
+    is the raw table before the first run (key columns and ``_src_updated_at``).
+    """
+    reads = windowed_reads(log, spec, schedule, lookback, watermark_from, prior)
+    return replay_outputs(reads, spec, schedule, batch_id)
+
+
 def raw_state(applied: DataFrame, spec: TableSpec) -> DataFrame:
     """Raw table from applied rows: per key, the last applied version."""
     return newest_per_key(applied, spec.key, version="_src_updated_at")
@@ -274,18 +298,19 @@ class RawStore:
         w_from = w or EPOCH
         if w is not None and schedule.first <= w:
             raise LoadFailed(f"cutoff {schedule.first} is not after the watermark {w}")
-        per_runs = []
+        counts = []
         for name, log in logs.items():
             spec = CHANGE_LOGS[name]
             prior = self.raw(name, batches) if batches else None
-            applied, per_run = replay_table(log, spec, schedule, lookback, w_from, prior, batch_id)
+            reads = windowed_reads(log, spec, schedule, lookback, w_from, prior).persist(StorageLevel.MEMORY_AND_DISK)
+            applied, per_run = replay_outputs(reads, spec, schedule, batch_id)
             applied.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/batch={batch_id}")
-            per_runs.append(per_run)
+            # One small row per run: the counts are collected while the reads are cached.
+            counts.extend(tuple(r) for r in per_run.collect())
+            reads.unpersist()
             if fail_after == name:
                 raise LoadFailed(f"stopped after writing {name}")
-        stacked = per_runs[0]
-        for p in per_runs[1:]:
-            stacked = stacked.unionByName(p)
+        stacked = self.spark.createDataFrame(counts, "run_no int, table_name string, extracted bigint, applied bigint")
         log_rows = run_log_rows(self.spark, stacked, schedule, w_from, batch_id, started, clock())
         log_rows.coalesce(1).write.mode("errorifexists").parquet(f"{self._log_dir}/batch={batch_id}")
         return LoadResult(batch_id, schedule.count, w_from, schedule.last)

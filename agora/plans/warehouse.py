@@ -44,7 +44,7 @@ class Warehouse:
         history_table: DataFrame | None = None,
         schedule: RunSchedule = DAILY_RUNS,
         calendar: tuple[date, date] = CALENDAR,
-        persist: bool = False,
+        persist: bool | tuple[str, ...] = False,
     ):
         self.spark = spark
         self.current = current
@@ -55,14 +55,18 @@ class Warehouse:
         self.persist = persist
         self._persisted: list[DataFrame] = []
 
-    def _keep(self, df: DataFrame) -> DataFrame:
+    def use(self, name: str, df: DataFrame) -> None:
+        """Serve model ``name`` from ``df`` (for example a table already written)."""
+        self.__dict__[name] = df
+
+    def _keep(self, df: DataFrame, name: str = "") -> DataFrame:
         """Materialize a model that several later models and checks read (when enabled).
 
         The model is checkpointed to the session's checkpoint folder: it is computed once,
         survives the loss of an executor, and later plans start from a shallow scan
         instead of re-analyzing the model's whole lineage.
         """
-        if not self.persist:
+        if not self.persist or (isinstance(self.persist, tuple) and name not in self.persist):
             return df
         checkpoint_root(self.spark)
         kept = df.checkpoint(eager=True)
@@ -84,15 +88,15 @@ class Warehouse:
     # staging
     @cached_property
     def stg_orders(self) -> DataFrame:
-        return self._keep(staging.stg_orders(self.current["order_headers"]))
+        return self._keep(staging.stg_orders(self.current["order_headers"]), "stg_orders")
 
     @cached_property
     def stg_order_items(self) -> DataFrame:
-        return self._keep(staging.stg_order_items(self.current["order_items"]))
+        return self._keep(staging.stg_order_items(self.current["order_items"]), "stg_order_items")
 
     @cached_property
     def stg_payments(self) -> DataFrame:
-        return self._keep(staging.stg_payments(self.current["order_payments"]))
+        return self._keep(staging.stg_payments(self.current["order_payments"]), "stg_payments")
 
     @cached_property
     def stg_products(self) -> DataFrame:
@@ -100,7 +104,7 @@ class Warehouse:
 
     @cached_property
     def stg_reviews(self) -> DataFrame:
-        return self._keep(staging.stg_reviews(self.current["order_reviews"]))
+        return self._keep(staging.stg_reviews(self.current["order_reviews"]), "stg_reviews")
 
     @cached_property
     def stg_sellers(self) -> DataFrame:
@@ -117,7 +121,7 @@ class Warehouse:
 
     @cached_property
     def dim_customer(self) -> DataFrame:
-        return self._keep(history.dim_customer(self.history))
+        return self._keep(history.dim_customer(self.history), "dim_customer")
 
     @cached_property
     def dim_date(self) -> DataFrame:
@@ -125,37 +129,37 @@ class Warehouse:
 
     @cached_property
     def dim_product(self) -> DataFrame:
-        return self._keep(dimensions.dim_product(self.stg_products))
+        return self._keep(dimensions.dim_product(self.stg_products), "dim_product")
 
     @cached_property
     def dim_seller(self) -> DataFrame:
-        return self._keep(dimensions.dim_seller(self.stg_sellers))
+        return self._keep(dimensions.dim_seller(self.stg_sellers), "dim_seller")
 
     # facts
     @cached_property
     def fct_orders(self) -> DataFrame:
-        return self._keep(facts.fct_orders(self.stg_orders, self.stg_order_items, self.stg_payments, self.dim_customer))
+        return self._keep(facts.fct_orders(self.stg_orders, self.stg_order_items, self.stg_payments, self.dim_customer), "fct_orders")
 
     @cached_property
     def fct_order_items(self) -> DataFrame:
-        return self._keep(facts.fct_order_items(self.stg_order_items, self.stg_orders))
+        return self._keep(facts.fct_order_items(self.stg_order_items, self.stg_orders), "fct_order_items")
 
     @cached_property
     def fct_payments(self) -> DataFrame:
-        return self._keep(facts.fct_payments(self.stg_payments, self.stg_orders))
+        return self._keep(facts.fct_payments(self.stg_payments, self.stg_orders), "fct_payments")
 
     @cached_property
     def fct_reviews(self) -> DataFrame:
-        return self._keep(facts.fct_reviews(self.stg_reviews))
+        return self._keep(facts.fct_reviews(self.stg_reviews), "fct_reviews")
 
     # marts
     @cached_property
     def mart_seller_monthly(self) -> DataFrame:
-        return self._keep(marts.mart_seller_monthly(self.fct_orders, self.fct_order_items, self.fct_reviews, self.dim_seller))
+        return self._keep(marts.mart_seller_monthly(self.fct_orders, self.fct_order_items, self.fct_reviews, self.dim_seller), "mart_seller_monthly")
 
     @cached_property
     def mart_customer_cohorts(self) -> DataFrame:
-        return self._keep(marts.mart_customer_cohorts(self.fct_orders))
+        return self._keep(marts.mart_customer_cohorts(self.fct_orders), "mart_customer_cohorts")
 
     def model(self, name: str) -> DataFrame:
         if name not in MODEL_NAMES:
