@@ -66,7 +66,14 @@ def read_intervals(
 
 
 def _read_versions(log, schedule, lookback, watermark_from) -> DataFrame:
-    ev = read_intervals(log, schedule, lookback, watermark_from)
+    """Versions some run reads. The literal bounds are implied by the interval test; they
+    are stated so that Parquet skips row groups outside the batch's window."""
+    last = F.lit(schedule.last)
+    bounded = log.filter(
+        (F.col("updated_at") > F.lit(watermark_from - lookback)) & (F.col("updated_at") <= last)
+        & (F.col("committed_at") <= last)
+    )
+    ev = read_intervals(bounded, schedule, lookback, watermark_from)
     return ev.filter(F.col("_first_run") <= F.col("_last_run"))
 
 
