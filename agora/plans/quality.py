@@ -13,6 +13,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from agora.plans.facts import CURRENT_ROWS_SQL, ORDER_FACT_SQL
 from agora.schemas import ORDER_STATUSES, PAYMENT_TYPES
 
 #: Columns declared not-null, per model.
@@ -320,3 +321,45 @@ def source_freshness(raw_tables: Models, now, warn_after_hours: int = 24) -> Dat
         F.when(F.coalesce(stale, F.lit(True)), "warn").otherwise("pass").alias("status"),
     )
 
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+CHECK_ACCEPTED_VALUES_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT 'order_status' AS check_name, order_status AS value, count(*) AS rows FROM cur_orders
+WHERE order_status NOT IN ('created', 'approved', 'invoiced', 'processing', 'shipped', 'delivered', 'canceled', 'unavailable')
+GROUP BY order_status
+UNION ALL
+SELECT 'payment_type', payment_type, count(*) FROM cur_payments
+WHERE payment_type NOT IN ('credit_card', 'boleto', 'voucher', 'debit_card', 'not_defined') GROUP BY payment_type"""
+
+CHECK_RELATIONSHIPS_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT 'order_items.order_id' AS relationship, i.order_id AS missing_value, count(*) AS child_rows FROM cur_items i
+WHERE i.order_id IS NOT NULL AND i.order_id NOT IN (SELECT order_id FROM cur_orders) GROUP BY 2
+UNION ALL
+SELECT 'order_items.product_id', i.product_id, count(*) FROM cur_items i
+WHERE i.product_id IS NOT NULL AND i.product_id NOT IN (SELECT product_id FROM cur_products) GROUP BY 2
+UNION ALL
+SELECT 'order_items.seller_id', i.seller_id, count(*) FROM cur_items i
+WHERE i.seller_id IS NOT NULL AND i.seller_id NOT IN (SELECT seller_id FROM cur_sellers) GROUP BY 2
+UNION ALL
+SELECT 'order_payments.order_id', p.order_id, count(*) FROM cur_payments p
+WHERE p.order_id IS NOT NULL AND p.order_id NOT IN (SELECT order_id FROM cur_orders) GROUP BY 2
+UNION ALL
+SELECT 'order_reviews.order_id', r.order_id, count(*) FROM cur_reviews r
+WHERE r.order_id IS NOT NULL AND r.order_id NOT IN (SELECT order_id FROM cur_orders) GROUP BY 2"""
+
+CHECK_LIFECYCLE_ORDER_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT order_id, purchased_at, approved_at FROM cur_orders WHERE approved_at < purchased_at"""
+
+CHECK_DELIVERED_HAS_DATE_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT order_id, purchased_at FROM cur_orders WHERE order_status = 'delivered' AND delivered_customer_at IS NULL"""
+
+CHECK_REVIEW_AFTER_PURCHASE_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT r.review_id, r.order_id, r.sent_at::DATE AS sent_date, o.purchased_at::DATE AS purchase_date
+FROM cur_reviews r JOIN cur_orders o USING (order_id) WHERE r.sent_at::DATE < o.purchased_at::DATE"""
+
+CHECK_REVENUE_EQUALS_ITEMS_SQL = "WITH " + ORDER_FACT_SQL + """,
+item_sums AS (SELECT i.order_id, sum(i.price + i.freight_value) AS s FROM cur_items i JOIN cur_orders o USING (order_id) GROUP BY 1)
+SELECT f.order_id, f.gross_revenue, coalesce(s.s, 0)::DECIMAL(22,2) AS item_sum
+FROM fo f LEFT JOIN item_sums s USING (order_id) WHERE f.gross_revenue IS DISTINCT FROM coalesce(s.s, 0)"""

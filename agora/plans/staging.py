@@ -70,3 +70,18 @@ def stg_sellers(sellers: DataFrame) -> DataFrame:
     out = _with_load_time(sellers, SELLERS.column_names)
     return out.withColumns({"city": title_case("city"), "state": F.upper("state")})
 
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+STG_PRODUCTS_SQL = """WITH cur_products AS (
+  SELECT * FROM products QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY updated_at DESC) = 1)
+SELECT p.product_id, coalesce(t.category_name_english, p.category_name, 'unknown') AS category, p.category_name AS category_pt,
+       p.photos_qty, p.weight_g, p.length_cm, p.height_cm, p.width_cm
+FROM cur_products p LEFT JOIN category_translation t ON p.category_name = t.category_name"""
+
+STG_REVIEWS_SQL = """WITH cur_reviews AS (
+  SELECT * FROM order_reviews QUALIFY row_number() OVER (PARTITION BY review_id, order_id ORDER BY updated_at DESC) = 1)
+SELECT review_id, order_id, score, nullif(trim(comment_title, ' '), '') AS comment_title,
+       nullif(trim(comment_message, ' '), '') AS comment_message, sent_at, answered_at
+FROM cur_reviews"""

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from agora.functions import key_text
 from agora.operators.scalars import side_by_side
 from agora.operators.versions import apply_changes, change_set, newest_per_key, state_as_of
+from agora.plans.facts import CURRENT_ROWS_SQL
 from agora.schemas import CHANGE_LOGS, ORDER_HEADERS
 
 END_OF_TIME = datetime(9999, 12, 31, 23, 59, 59)
@@ -162,3 +163,50 @@ def change_replay_equivalence(
         "table_name", F.coalesce("rows", F.lit(0)).cast("long").alias("rows"),
         F.coalesce("mismatches", F.lit(0)).cast("long").alias("mismatches"),
     )
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+MILESTONE_REACH_SQL = "WITH " + CURRENT_ROWS_SQL + """,
+m AS (SELECT order_id, purchased_at AS reach_purchase,
+        CASE WHEN approved_at IS NOT NULL THEN greatest(purchased_at, approved_at) END AS reach_approved,
+        CASE WHEN delivered_carrier_at IS NOT NULL THEN greatest(purchased_at, approved_at, delivered_carrier_at) END AS reach_carrier,
+        CASE WHEN delivered_customer_at IS NOT NULL
+             THEN greatest(purchased_at, approved_at, delivered_carrier_at, delivered_customer_at) END AS reach_delivered
+      FROM cur_orders)
+SELECT *, greatest(reach_purchase, reach_approved, reach_carrier, reach_delivered) AS last_event_at FROM m"""
+
+ORDER_STATE_AS_OF_SQL = """SELECT order_id, customer_unique_id, order_status, purchased_at, approved_at, delivered_carrier_at,
+       delivered_customer_at, estimated_delivery_date, updated_at
+FROM order_headers WHERE updated_at <= TIMESTAMP '2017-11-24 12:00:00'
+QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1"""
+
+FIRST_SEEN_SQL = "WITH " + CURRENT_ROWS_SQL + """
+SELECT 'product' AS entity, i.product_id AS entity_id, min(o.purchased_at) AS first_sold_at
+FROM cur_items i JOIN cur_orders o USING (order_id) WHERE i.product_id IS NOT NULL GROUP BY 2 HAVING min(o.purchased_at) IS NOT NULL
+UNION ALL
+SELECT 'seller', i.seller_id, min(o.purchased_at)
+FROM cur_items i JOIN cur_orders o USING (order_id) WHERE i.seller_id IS NOT NULL GROUP BY 2 HAVING min(o.purchased_at) IS NOT NULL"""
+
+REVIEW_VISIBILITY_SQL = "WITH " + CURRENT_ROWS_SQL + """,
+v AS (SELECT r.review_id, r.order_id, r.sent_at,
+        CASE WHEN r.answered_at IS NOT NULL THEN greatest(r.answered_at, r.sent_at) END AS answered_fix,
+        CASE WHEN o.purchased_at IS NULL THEN r.sent_at ELSE greatest(r.sent_at, o.purchased_at) END AS visible_at
+      FROM cur_reviews r LEFT JOIN cur_orders o USING (order_id))
+SELECT *, CASE WHEN answered_fix IS NOT NULL THEN greatest(answered_fix, visible_at) END AS answer_visible_at FROM v"""
+
+_CHANGED = """SELECT '{t}' AS table_name, {k} AS key_text, updated_at FROM {t}
+WHERE updated_at <= TIMESTAMP '2018-03-08 00:00:00'
+QUALIFY row_number() OVER (PARTITION BY {p} ORDER BY updated_at DESC) = 1 AND updated_at > TIMESTAMP '2018-03-01 00:00:00'"""
+
+CHANGES_BETWEEN_SQL = "\nUNION ALL\n".join(
+    _CHANGED.format(t=t, k=k, p=p) for t, k, p in (
+        ("order_headers", "order_id", "order_id"),
+        ("order_items", "order_id || '|' || order_item_id", "order_id, order_item_id"),
+        ("order_payments", "order_id || '|' || payment_sequential", "order_id, payment_sequential"),
+        ("order_reviews", "review_id || '|' || order_id", "review_id, order_id"),
+        ("customers", "customer_unique_id", "customer_unique_id"),
+        ("sellers", "seller_id", "seller_id"),
+        ("products", "product_id", "product_id"),
+    )
+)
