@@ -695,26 +695,9 @@ def _incremental_build(spark, s: SourceSet, batches: list[RunSchedule]):
     return store, facts_store, old_history
 
 
-def load_batches(schedule: RunSchedule, months: int = 3) -> list[RunSchedule]:
-    """Split a daily schedule into consecutive load batches of ``months`` calendar months.
-
-    Every daily cutoff stays a run of its own; a batch is what one scheduled job
-    invocation loads before the facts are merged.
-    """
-    out, start = [], schedule.first
-    while start <= schedule.last:
-        nxt = start.replace(day=1)
-        for _ in range(months):
-            nxt = (nxt + timedelta(days=32)).replace(day=1)
-        end = min(nxt - timedelta(days=1), schedule.last)
-        out.append(RunSchedule.daily(start, end))
-        start = nxt
-    return out
-
-
 def incremental_fact_merge(spark, source_dir) -> DataFrame:
     s = _src(spark, source_dir)
-    _, facts_store, _ = _incremental_build(spark, s, load_batches(DAILY_RUNS))
+    _, facts_store, _ = _incremental_build(spark, s, DAILY_RUNS.split_by_months(3))
     return facts_store.current("fct_orders").select(
         "order_id", "customer_sk", "gross_revenue", "payment_value", "order_status", "customer_order_number", "is_late"
     )
@@ -724,7 +707,7 @@ def rebuild_equivalence(spark, source_dir) -> DataFrame:
     """Incremental build against a full refresh over the same raw tables and history, and
     the full refresh run again."""
     s = _src(spark, source_dir)
-    store, facts_store, hist = _incremental_build(spark, s, load_batches(DAILY_RUNS))
+    store, facts_store, hist = _incremental_build(spark, s, DAILY_RUNS.split_by_months(3))
     raws = {n: store.raw(n) for n in CHANGE_LOGS}
     current = {**raws, "category_translation": s.log("category_translation")}
     full = Warehouse(spark, current, history_table=hist)

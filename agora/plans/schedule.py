@@ -51,6 +51,21 @@ class RunSchedule:
     def last(self) -> datetime:
         return self.cutoff(self.count)
 
+    def split_by_months(self, months: int = 3) -> list["RunSchedule"]:
+        """Consecutive sub-schedules of a daily schedule, ``months`` calendar months each.
+
+        Every cutoff stays a run of its own; a part is what one job invocation loads.
+        """
+        out, start = [], self.first
+        while start <= self.last:
+            nxt = start.replace(day=1)
+            for _ in range(months):
+                nxt = (nxt + timedelta(days=32)).replace(day=1)
+            end = min(nxt - timedelta(days=1), self.last)
+            out.append(RunSchedule(start, self.step, int((end - start) / self.step) + 1))
+            start = nxt
+        return out
+
     def cutoff_col(self, run_no: Column) -> Column:
         """Cutoff of a run number column, as ``timestamp_ntz``."""
         return F.timestamp_add("MICROSECOND", (run_no.cast("long") - 1) * F.lit(self.step_us), F.lit(self.first))

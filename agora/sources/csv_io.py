@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StringType, StructField, StructType
 
+from agora.operators.scalars import side_by_side
+
 CSV_OPTIONS = {
     "header": "true", "quote": "\"", "escape": "\"", "multiLine": "true", "nullValue": "", "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
@@ -62,6 +64,22 @@ def import_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return raw.select(*cols)
 
 
+def multiset_difference(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Rows in one table and not the other, counting duplicates, as one number.
+
+    Rows are compared by an MD5 of their full text (NULL written as a marker), counted per
+    digest on each side and joined once, so the comparison is one shuffle per side.
+    """
+    def counts(df: DataFrame, name: str) -> DataFrame:
+        text = F.concat_ws("\u0001", *[F.coalesce(F.col(c).cast("string"), F.lit("\u0000")) for c in df.columns])
+        return df.groupBy(F.md5(text).alias("_d")).agg(F.count(F.lit(1)).alias(name))
+
+    j = counts(a, "_a").join(counts(b, "_b"), "_d", "full")
+    return j.agg(
+        F.coalesce(F.sum(F.abs(F.coalesce("_a", F.lit(0)) - F.coalesce("_b", F.lit(0)))), F.lit(0)).cast("long").alias("n")
+    )
+
+
 def round_trip_report(models: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Rows read back per model and rows that differ between original and import
     (counting duplicates, both directions)."""
@@ -69,10 +87,11 @@ def round_trip_report(models: dict[str, DataFrame], out_dir: str) -> DataFrame:
     rows = []
     for name, df in models.items():
         back = import_csv(spark, f"{out_dir.rstrip('/')}/{name}", df.schema)
+        read = back.agg(F.count(F.lit(1)).alias("rows_read"))
+        diff = multiset_difference(df, back)
         rows.append(
-            back.agg(F.count(F.lit(1)).alias("rows_read")).select(
-                F.lit(name).alias("model_name"), "rows_read",
-                F.lit(df.exceptAll(back).count() + back.exceptAll(df).count()).cast("long").alias("mismatches"),
+            side_by_side(read, diff).select(
+                F.lit(name).alias("model_name"), "rows_read", F.col("n").alias("mismatches")
             )
         )
     out = rows[0]
