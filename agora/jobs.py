@@ -641,7 +641,7 @@ def star_schema_build(spark, source_dir) -> DataFrame:
 
 
 def table_fingerprint(spark, source_dir) -> DataFrame:
-    return fingerprint.fingerprints(_contract_models(_wh(spark, source_dir)))
+    return fingerprint.fingerprints(_contract_models(_wh(spark, source_dir, persist=True)))
 
 
 def _contract_models(wh: Warehouse) -> dict[str, DataFrame]:
@@ -649,11 +649,11 @@ def _contract_models(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def export_marts_csv(spark, source_dir) -> DataFrame:
-    return csv_io.export_csv(_contract_models(_wh(spark, source_dir)), work_dir(spark, "csv-export"))
+    return csv_io.export_csv(_contract_models(_wh(spark, source_dir, persist=True)), work_dir(spark, "csv-export"))
 
 
 def import_marts_csv(spark, source_dir) -> DataFrame:
-    models = _contract_models(_wh(spark, source_dir))
+    models = _contract_models(_wh(spark, source_dir, persist=True))
     out = work_dir(spark, "csv-roundtrip")
     csv_io.export_csv(models, out)
     return csv_io.round_trip_report(models, out)
