@@ -39,17 +39,13 @@ def replay_snapshots(customers_log: DataFrame, schedule: RunSchedule) -> DataFra
     rows = customers_log.withColumn("_run", schedule.first_run_at_or_after(F.col("committed_at"))).filter(
         F.col("_run") <= schedule.count
     )
-    by_run = person.orderBy(F.col("_run"), F.col("updated_at").desc(), F.col("committed_at").desc())
-    earlier_runs = person.orderBy("_run").rangeBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumns(
-        {
-            "_first_in_run": F.coalesce(F.lag("_run").over(by_run) != F.col("_run"), F.lit(True)),
-            "_prev_max": F.max("updated_at").over(earlier_runs),
-        }
-    )
-    states = rows.filter(
-        F.col("_first_in_run") & (F.col("_prev_max").isNull() | (F.col("updated_at") > F.col("_prev_max")))
-    )
+    # Per (person, run) only the newest row that becomes visible matters: reduce map-side.
+    payload = ["zip_code_prefix", "city", "state", "address_updated_at", "updated_at"]
+    newest = F.max_by(F.struct(*payload), F.struct("updated_at", "committed_at"))
+    per_run = rows.groupBy(PERSON, "_run").agg(newest.alias("_top")).select(PERSON, "_run", "_top.*")
+    earlier_runs = person.orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    per_run = per_run.withColumn("_prev_max", F.max("updated_at").over(earlier_runs))
+    states = per_run.filter(F.col("_prev_max").isNull() | (F.col("updated_at") > F.col("_prev_max")))
     seq = person.orderBy("_run")
     states = states.withColumns(
         {
@@ -113,11 +109,15 @@ def address_versions(customers_log: DataFrame) -> DataFrame:
     address time opens nothing.
     """
     person = Window.partitionBy(PERSON)
-    rows = customers_log.filter(F.col("address_updated_at").isNotNull())
-    w = person.orderBy(F.col("address_updated_at"), F.col("updated_at").desc(), F.col("committed_at").desc())
-    rows = rows.withColumn(
-        "_first", F.coalesce(F.lag("address_updated_at").over(w) != F.col("address_updated_at"), F.lit(True))
-    ).filter("_first")
+    # The final spelling per address time, reduced map-side before the per-person window.
+    payload = ["zip_code_prefix", "city", "state"]
+    final = F.max_by(F.struct(*payload), F.struct("updated_at", "committed_at"))
+    rows = (
+        customers_log.filter(F.col("address_updated_at").isNotNull())
+        .groupBy(PERSON, "address_updated_at")
+        .agg(final.alias("_top"))
+        .select(PERSON, "address_updated_at", "_top.*")
+    )
     addr = F.struct(
         F.col("zip_code_prefix").alias("z"),
         F.upper(F.trim("state")).alias("s"),

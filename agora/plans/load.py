@@ -85,27 +85,35 @@ def windowed_reads(
     watermark_from: datetime = EPOCH,
     prior: DataFrame | None = None,
 ) -> DataFrame:
-    """Every version some run of ``schedule`` reads, with its first and last reading run
-    and per-key window columns: whether it tops its first run's group, the newest
-    ``updated_at`` read by earlier runs (or held by ``prior``), and the reach of earlier
-    reading intervals. One shuffle by the table's key."""
+    """One row per (key, first reading run): the newest version that run reads first,
+    the last run that reads any of them, and per-key window columns: the newest
+    ``updated_at`` read by earlier runs (or held by ``prior``) and the island of merged
+    reading intervals.
+
+    Versions are first reduced per (key, first reading run) with a map-side combined
+    aggregate, so a key with very many versions or copies shrinks to at most one row per
+    run before it is shuffled; the per-key window then sorts only those rows.
+    """
     key = list(spec.key)
     reads = _read_versions(log, schedule, lookback, watermark_from)
+    payload = [c for c in spec.source_schema.fieldNames() if c not in key]
+    newest = F.max_by(F.struct(*payload), F.struct("updated_at", "committed_at"))
+    groups = reads.groupBy(*key, "_first_run").agg(newest.alias("_top"), F.max("_last_run").alias("_last_run"))
+    groups = groups.select(*key, "_first_run", "_last_run", "_top.*")
     if prior is not None:
-        reads = reads.join(prior.select(*key, F.col("_src_updated_at").alias("_prior_u")), key, "left")
+        groups = groups.join(prior.select(*key, F.col("_src_updated_at").alias("_prior_u")), key, "left")
     else:
-        reads = reads.withColumn("_prior_u", F.lit(None).cast("timestamp_ntz"))
-    per_key = Window.partitionBy(*key)
-    ordered = per_key.orderBy(F.col("_first_run"), F.col("updated_at").desc(), F.col("committed_at").desc())
-    earlier = per_key.orderBy("_first_run").rangeBetween(Window.unboundedPreceding, -1)
-    reads = reads.withColumns(
+        groups = groups.withColumn("_prior_u", F.lit(None).cast("timestamp_ntz"))
+    ordered = Window.partitionBy(*key).orderBy("_first_run")
+    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumns(
         {
-            "_group_top": F.coalesce(F.lag("_first_run").over(ordered) != F.col("_first_run"), F.lit(True)),
-            "_seen": F.greatest(F.max("updated_at").over(earlier), F.col("_prior_u")),
-            "_reach_before": F.max("_last_run").over(ordered.rowsBetween(Window.unboundedPreceding, -1)),
+            "_group_top": F.lit(True),
+            "_seen": F.greatest(F.max("updated_at").over(before), F.col("_prior_u")),
+            "_reach_before": F.max("_last_run").over(before),
         }
     )
-    return reads.withColumn(
+    return groups.withColumn(
         "_island",
         F.sum(
             F.when(F.col("_reach_before").isNull() | (F.col("_first_run") > F.col("_reach_before") + 1), 1).otherwise(0)
