@@ -154,3 +154,12 @@ def half_up_sql(num: str, den: str, scale: int) -> str:
         f"// (2 * abs(({den})::HUGEINT))) END)::DECIMAL(38,0)"
     )
     return q if scale == 0 else f"({q} * {'0.' + '0' * (scale - 1) + '1'})"
+
+
+def title_case_sql(c: str) -> str:
+    """DuckDB SQL text of :func:`title_case` for reference SQL over the same tables."""
+    return (
+        f"array_to_string(list_transform(regexp_extract_all({c}, '[\\pL\\pN]+|[^\\pL\\pN]+'), "
+        f"lambda w: CASE WHEN regexp_matches(w, '^[\\pL\\pN]') THEN upper(substr(w, 1, 1)) || lower(substr(w, 2)) "
+        f"ELSE w END), '')"
+    )

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.functions import date_key, surrogate_key
+from agora.plans.staging import STG_SELLERS_SQL
 
 
 def dim_date(spark: SparkSession, start: date = date(2016, 1, 1), end: date = date(2019, 12, 31)) -> DataFrame:
@@ -49,3 +50,8 @@ def dim_seller(stg_sellers: DataFrame) -> DataFrame:
     return stg_sellers.select(
         surrogate_key("seller_id").alias("seller_sk"), "seller_id", "zip_code_prefix", "city", "state"
     )
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+DIM_SELLER_SQL = "SELECT md5(seller_id) AS seller_sk, * FROM (" + STG_SELLERS_SQL + ")"

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from agora.functions import text_or_null, title_case
+from agora.functions.columns import title_case_sql
 from pyspark.sql.types import DecimalType
 
 from agora.schemas import ORDER_HEADERS, ORDER_ITEMS, ORDER_PAYMENTS, ORDER_REVIEWS, SELLERS
@@ -85,3 +86,7 @@ STG_REVIEWS_SQL = """WITH cur_reviews AS (
 SELECT review_id, order_id, score, nullif(trim(comment_title, ' '), '') AS comment_title,
        nullif(trim(comment_message, ' '), '') AS comment_message, sent_at, answered_at
 FROM cur_reviews"""
+
+STG_SELLERS_SQL = """WITH cur_sellers AS (
+  SELECT * FROM sellers QUALIFY row_number() OVER (PARTITION BY seller_id ORDER BY updated_at DESC) = 1)
+SELECT seller_id, zip_code_prefix, """ + title_case_sql("city") + """ AS city, upper(state) AS state FROM cur_sellers"""
