@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from agora.functions import is_valid_order, mean_double, ratio_double
+from agora.operators.ranking import rank_desc
 from agora.operators.scalars import side_by_side
 from agora.plans.facts import SUM
 
@@ -26,10 +27,6 @@ def _late_rate(late, delivered):
     return ratio_double(late, delivered)
 
 
-def _rank_desc(value: str, *partition: str):
-    return F.rank().over(Window.partitionBy(*partition).orderBy(F.col(value).desc_nulls_last())).cast("int")
-
-
 def seller_monthly_enriched(mart: DataFrame) -> DataFrame:
     return mart.withColumns(
         {
@@ -60,8 +57,9 @@ def seller_leaderboard(mart: DataFrame) -> DataFrame:
         F.sum("late_orders").alias("_late"),
         F.sum("delivered_orders").alias("_delivered"),
     )
-    return agg.select(
-        "seller_id", "seller_state", "revenue", _rank_desc("revenue").alias("revenue_rank"),
+    ranked = rank_desc(agg, "revenue", "revenue_rank")
+    return ranked.select(
+        "seller_id", "seller_state", "revenue", "revenue_rank",
         F.when(F.col("_delivered") != 0, _late_rate(F.col("_late"), F.col("_delivered"))).alias("late_rate"),
     )
 
@@ -74,10 +72,11 @@ def seller_revenue_rank(mart: DataFrame, year: int = 2018) -> DataFrame:
         F.sum("late_orders").alias("_late"),
         F.sum("delivered_orders").alias("_delivered"),
     )
-    return agg.select(
+    ranked = rank_desc(agg, "seller_revenue", "revenue_rank")
+    return ranked.select(
         "seller_id", "seller_revenue",
         F.when(F.col("_delivered") != 0, _late_rate(F.col("_late"), F.col("_delivered"))).alias("seller_late_rate"),
-        _rank_desc("seller_revenue").alias("revenue_rank"),
+        "revenue_rank",
     )
 
 

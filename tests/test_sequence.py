@@ -27,3 +27,14 @@ def test_sequence_number_matches_row_number_with_hot_key_and_nulls(spark):
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("person").orderBy(*order))).select("order_id", "n")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
     assert got.count() == df.count()
+
+
+def test_distributed_rank_equals_window_rank(spark):
+    from agora.operators.ranking import rank_desc
+
+    rng = random.Random(5)
+    rows = [(f"s{i}", None if i % 50 == 0 else float(rng.randrange(40))) for i in range(1500)]
+    df = spark.createDataFrame(rows, "id string, v double")
+    got = rank_desc(df, "v", "r", partitions=7).select("id", "r")
+    want = df.select("id", F.rank().over(Window.orderBy(F.col("v").desc_nulls_last())).alias("r"))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
