@@ -82,8 +82,8 @@ def seller_revenue_rank(mart: DataFrame, year: int = 2018) -> DataFrame:
 
 def top_seller(mart: DataFrame) -> DataFrame:
     """The seller with the highest total revenue; the smallest id wins a tie."""
-    board = seller_leaderboard(mart)
-    return board.orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id")).limit(1).select("seller_id")
+    totals = mart.groupBy("seller_id").agg(F.sum("revenue").alias("revenue"))
+    return totals.orderBy(F.col("revenue").desc_nulls_last(), F.col("seller_id")).limit(1).select("seller_id")
 
 
 def seller_drill_through(mart: DataFrame) -> DataFrame:
