@@ -163,3 +163,22 @@ def dim_customer(history: DataFrame) -> DataFrame:
         F.col("valid_to").isNull().alias("is_current"),
         F.count(F.lit(1)).over(person).alias("version_count"),
     )
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+ADDRESS_VERSIONS_SQL = """WITH finals AS (
+  SELECT customer_unique_id, address_updated_at, zip_code_prefix, city, state FROM customers
+  WHERE address_updated_at IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY customer_unique_id, address_updated_at ORDER BY updated_at DESC, committed_at DESC) = 1),
+marked AS (
+  SELECT *, lag(zip_code_prefix) OVER w AS pz, lag(upper(trim(state, ' '))) OVER w AS ps,
+         lag(lower(trim(city, ' '))) OVER w AS pc, row_number() OVER w AS k
+  FROM finals WINDOW w AS (PARTITION BY customer_unique_id ORDER BY address_updated_at)),
+opened AS (
+  SELECT * FROM marked
+  WHERE k = 1 OR zip_code_prefix IS DISTINCT FROM pz OR upper(trim(state, ' ')) IS DISTINCT FROM ps
+     OR lower(trim(city, ' ')) IS DISTINCT FROM pc)
+SELECT customer_unique_id, (row_number() OVER w2)::INTEGER AS version_no, zip_code_prefix, city, state,
+       address_updated_at AS effective_at, lead(address_updated_at) OVER w2 AS ends_at
+FROM opened WINDOW w2 AS (PARTITION BY customer_unique_id ORDER BY address_updated_at)"""
