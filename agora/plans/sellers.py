@@ -14,6 +14,7 @@ from agora.functions import is_valid_order, mean_double, ratio_double
 from agora.operators.ranking import rank_desc
 from agora.operators.scalars import side_by_side
 from agora.plans.facts import SUM
+from agora.plans.marts import MART_SELLER_MONTHLY_SQL
 
 #: Id used to show the defaults of a lookup that finds no seller.
 UNKNOWN_SELLER_ID = "00000000000000000000000000000000"
@@ -225,3 +226,17 @@ def report_total_check(mart: DataFrame, fct_orders: DataFrame) -> DataFrame:
         "seller_revenue", "revenue", diff.alias("difference"),
         F.coalesce(F.round(diff, 2) == 0, F.lit(False)).alias("ok"),
     )
+
+
+# ---- reference SQL (DuckDB) --------------------------------------------------------------
+
+SELLER_TOTALS_SQL = "WITH mart AS (" + MART_SELLER_MONTHLY_SQL + """)
+SELECT seller_id, seller_state, seller_city, sum(orders) AS orders, sum(items) AS items, sum(revenue)::DECIMAL(22,2) AS revenue,
+       sum(delivered_orders) AS delivered_orders, sum(late_orders) AS late_orders, avg(avg_review_score)::DOUBLE AS avg_review_score,
+       sum(late_orders)::DOUBLE / nullif(sum(delivered_orders), 0) AS late_rate
+FROM mart GROUP BY seller_id, seller_state, seller_city"""
+
+LATE_BY_SELLER_STATE_SQL = "WITH mart AS (" + MART_SELLER_MONTHLY_SQL + """)
+SELECT seller_state, sum(late_orders) AS late_orders, sum(delivered_orders) AS delivered_orders,
+       sum(late_orders)::DOUBLE / nullif(sum(delivered_orders), 0) AS late_rate
+FROM mart GROUP BY seller_state"""
