@@ -73,13 +73,13 @@ def read_token_store(spark: SparkSession, path: str, doc_ids: list[int] | None =
     With ``doc_ids``, only stripes and row groups that may hold one of them are read.
     """
     stored = spark.read.schema(STORED).orc(path)
-    # One row for each written file: the window sees no documents.
+    # One row for each part written, so neither the window nor the broadcast grows with the documents.
     parts = stored.groupBy("part").agg(F.sum("n_tokens").alias("tokens"))
     earlier = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = parts.select("part", F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("offset"))
     if doc_ids is not None:
         stored = stored.where(F.col("doc_id").isin(doc_ids))
-    return stored.join(offsets, "part").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), F.col("n_tokens").cast("long").alias("n_tokens"), "ids")
+    return stored.join(F.broadcast(offsets), "part").select("doc_id", (F.col("offset") + F.col("before")).alias("start"), F.col("n_tokens").cast("long").alias("n_tokens"), "ids")
 
 
 def with_checksums(tokens: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ ones. Texts with other white space are cut by the vocabulary's own split pattern
 from __future__ import annotations
 
 import os
+from array import array
 
 import numpy as np
 import regex
@@ -16,7 +17,9 @@ import regex
 #: How the vocabulary parts a text before merging bytes.
 SPLIT_PATTERN = regex.compile(r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Entries after which a worker's cache starts anew.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 600_000
+#: Punctuation that is a piece of its own after a word and before white space.
+MARKS = frozenset(".,;:!?")
 #: Name of the vocabulary file in the tokenizer folder.
 VOCABULARY = "byte_bpe_50k.json"
 
@@ -28,7 +31,7 @@ def vocabulary_bytes(tokenizer_dir: str | None = None, name: str = VOCABULARY) -
 
 
 class _Chunks(dict):
-    """Chunk of text to its ids as little-endian 16- or 32-bit integers.
+    """Chunk of text to its ids as 16- or 32-bit integers.
 
     A key that starts with a line break stands for itself, any other for a blank and itself.
     A chunk that can't be encoded alone raises KeyError.
@@ -39,9 +42,16 @@ class _Chunks(dict):
 
     def __missing__(self, key: str) -> bytes:
         body = key[1:] if key[:1] == "\n" else key
-        if not body or body[0].isspace() or body[-1].isspace():
+        mark = body[-1:] if body[-1:] in MARKS else ""
+        if (body[:-1] if mark else body).isalpha():  # most chunks are a word, perhaps with a mark after it
+            if mark:
+                ids = self[key[:-1]] + self.pieces[mark]
+            else:
+                ids = self.pieces.encode(" " + key) if body is key else self.pieces["\n"] + self.pieces.encode(body)
+        elif not body or body[0].isspace() or body[-1].isspace():
             raise KeyError(key)
-        ids = self.pieces.joined(key if key[0] == "\n" else " " + key)
+        else:
+            ids = self.pieces.joined(key if key[0] == "\n" else " " + key)
         if len(self) >= CACHE_ENTRIES:
             self.clear()
         self[key] = ids
@@ -56,16 +66,22 @@ class _Pieces(dict):
 
         tokenizer = Tokenizer.from_buffer(content)
         self.model = tokenizer.model
-        self.dtype = np.dtype("<u2" if tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.code = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+        self.dtype = np.dtype(self.code)
         level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
-        self.visible = lambda text: "".join(x for x, _ in level.pre_tokenize_str(text))
-        # The characters that stand for the 256 bytes; only ASCII text needs no call for them.
-        self.table = {i: self.visible(chr(i)) for i in range(128)}
+        # The model sees a character for each byte; these characters encode to all bytes that UTF-8 has.
+        every = [*map(chr, range(0x800)), *(chr(0x1000 * i + 0x800) for i in range(13)), "\ue000", "\uf000", *(chr(0x10000 + 0x30000 * i) for i in range(6))]
+        self.table = {}
+        for text in every:
+            self.table.update(zip(text.encode(), "".join(x for x, _ in level.pre_tokenize_str(text))))
+
+    def encode(self, piece: str) -> bytes:
+        shown = (piece if piece.isascii() else piece.encode().decode("latin-1")).translate(self.table)
+        return array(self.code, [t.id for t in self.model.tokenize(shown)]).tobytes()
 
     def __missing__(self, piece: str) -> bytes:
-        shown = piece.translate(self.table) if piece.isascii() else self.visible(piece)
-        ids = np.array([t.id for t in self.model.tokenize(shown)], self.dtype).tobytes()
-        if len(self) >= CACHE_ENTRIES:
+        ids = self.encode(piece)
+        if len(self) >= CACHE_ENTRIES // 4:
             self.clear()
         self[piece] = ids
         return ids
