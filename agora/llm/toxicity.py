@@ -223,7 +223,7 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = 2000) -> ToxicityNetwork:
+def fit(docs: DataFrame, labels: DataFrame, most: int = 1000) -> ToxicityNetwork:
     """Train on labelled documents outside the held-out quarter: at most ``most`` toxic and twice as many clean ones.
 
     The sample is drawn by a hash of the id. Only its ids are looked up among the documents.
