@@ -44,6 +44,8 @@ class SizeLevels:
         # In how many shingles two linked sets can differ if the smaller is of this level.
         differ = [math.floor((b - 1) * (1 - similarity) / similarity) for b in bounds[1:]]
         self.spare = np.array([0 if d < 6 else 2 + d // 8 for d in differ])
+        # Parts hold 1 / (1 / similarity - 1) shingles on average; only where that is ample, single shingles are too few.
+        self.enough = 2 if similarity >= Fraction(5, 6) else 1
         self.parts = np.where(np.array(differ) > 0, np.array(differ) + 1 + self.spare, 0)
 
     def of(self, sizes: np.ndarray) -> np.ndarray:
@@ -73,8 +75,8 @@ def part_hashes(hashes: np.ndarray, rows: np.ndarray, sizes: np.ndarray, levels:
         low, top = (np.bincount(at, half if whole else half[used], total).astype(np.uint64) for half in halves)
         owner = np.repeat(np.arange(len(sizes)), parts)
         place = (np.arange(total) - starts[owner] + (level[owner] << 32)).astype(np.uint64)
-        weak = np.bincount(owner, count < 2, len(sizes)) > levels.spare[level]
-        keep = (count >= 2) | weak[owner]
+        weak = np.bincount(owner, count < levels.enough, len(sizes)) > levels.spare[level]
+        keep = (count >= levels.enough) | weak[owner]
         found.append(mix(mix(low[keep] + mix(place[keep])) + top[keep]))
         owners.append(owner[keep])
     return np.concatenate(found), np.concatenate(owners)

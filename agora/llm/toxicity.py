@@ -49,6 +49,20 @@ class Windows:
         self.start = bounds[self.text] + np.minimum(nth * STEP, np.maximum(0, self.counts[self.text] - WINDOW))
         self.length = np.minimum(self.counts[self.text], WINDOW)
 
+    @classmethod
+    def joined(cls, parts: list[Windows]) -> Windows:
+        """Windows of several lots of texts in a row; a word that several lots have counts as often."""
+        whole = cls(pa.array([], pa.string()))
+        sizes = {"words": "feature_starts", "feature_starts": "features", "text": "counts", "start": "words"}
+        for name in ("words", "features", "feature_starts", "counts", "text", "start", "length"):
+            own, before = [getattr(p, name) for p in parts], 0
+            if name in sizes:  # numbers that point into another list move by what stands before
+                for i, p in enumerate(parts):
+                    own[i] = own[i] + before
+                    before += len(getattr(p, sizes[name]))
+            setattr(whole, name, np.concatenate(own))
+        return whole
+
     def numbers(self, some: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Word numbers of some windows by position, and which positions hold a word."""
         at = np.arange(WINDOW)[:, None]
@@ -187,7 +201,9 @@ class ToxicityNetwork:
 
 def train(texts: list[str], labels: list[int], rounds: int = 5, batch: int = 256, steps: int = 40, seed: int = 7) -> ToxicityNetwork:
     """Fit a network by Adam; ``steps`` batches in each round, half of their windows from toxic texts."""
-    network, windows, random = ToxicityNetwork(seed), Windows(pa.array(texts, pa.string())), np.random.default_rng(seed)
+    network, random = ToxicityNetwork(seed), np.random.default_rng(seed)
+    lots = slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], "text")
+    windows = Windows.joined([Windows(lot["text"]) for lot in lots] or [Windows(pa.array([], pa.string()))])
     toxic = np.array(labels, bool)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}
     clean = np.flatnonzero(~toxic[windows.text])
