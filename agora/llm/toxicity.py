@@ -26,7 +26,7 @@ FEATURES, WIDTH, HIDDEN = 1 << 15, 12, 8
 RUNS = (3, 4, 5)
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 BETWEEN = separator_table(bytes(b for b in range(128) if not chr(b).isalnum()))
-WINDOWS_AT_ONCE = 4096
+WINDOWS_AT_ONCE, WORDS_AT_ONCE = 4096, 8192
 #: Texts that score at least this much count as toxic.
 THRESHOLD = 0.3
 
@@ -83,7 +83,7 @@ def _features(hashes: SpanHashes, starts: np.ndarray, ends: np.ndarray) -> tuple
     counts = [np.ones(len(starts), np.int64), *(np.maximum(0, size - n + 1) for n in RUNS)]
     total = sum(counts)
     begin = np.cumsum(total) - total
-    features = np.empty(int(total.sum()), np.int64)
+    features = np.empty(int(total.sum()), np.int32)
     at = begin.copy()
     for n, count in zip((None, *RUNS), counts):
         word = np.repeat(np.arange(len(starts)), count)
@@ -118,8 +118,14 @@ class ToxicityNetwork:
             features, starts = windows.features_of(words)
         if not len(starts):
             return np.zeros((1, WIDTH), np.float32)
-        sums = np.add.reduceat(self.weights["features"][features], starts, axis=0)
-        return sums / np.sqrt(np.diff(np.append(starts, len(features))))[:, None].astype(np.float32)
+        ends = np.append(starts[1:], len(features))
+        vectors = np.empty((len(starts), WIDTH), np.float32)
+        for i in range(0, len(starts), WORDS_AT_ONCE):
+            some = slice(i, i + WORDS_AT_ONCE)
+            first = starts[i]
+            found = self.weights["features"][features[first : ends[some][-1]]]
+            vectors[some] = np.add.reduceat(found, starts[some] - first, axis=0)
+        return vectors / np.sqrt(ends - starts)[:, None].astype(np.float32)
 
     def read(self, inputs: dict[str, np.ndarray], numbers: np.ndarray, held: np.ndarray, trace: dict | None = None) -> np.ndarray:
         """Probability of each window. ``inputs``: each word's part in the gates, by direction."""
