@@ -253,9 +253,18 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 1000) -> ToxicityNetwork
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     by_hash = lambda toxic, n: known.where((F.col("toxic") > 0) == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
     sample = F.broadcast(by_hash(True, most).unionByName(by_hash(False, 2 * most)))
-    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic").collect()
-    rows.sort(key=lambda r: (r.doc_id, r.text))
-    return train([r.text for r in rows], [int(r.toxic > 0) for r in rows])
+    rows = docs.select("doc_id", "text").join(sample, "doc_id").select("doc_id", F.coalesce("text", F.lit("")).alias("text"), "toxic")
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        texts = sorted(row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        weights = train([text for _, text, _ in texts], [int(toxic > 0) for _, _, toxic in texts]).weights
+        yield pa.RecordBatch.from_arrays([pa.array(list(weights)), pa.array([w.tobytes() for w in weights.values()])], ["name", "weights"])
+
+    # The sample has a fixed bound, so one task can hold it; only the weights reach the driver.
+    network = ToxicityNetwork()
+    for row in rows.repartition(1).mapInArrow(learn, "name string, weights binary").collect():
+        network.weights[row.name] = np.frombuffer(row.weights, np.float32).reshape(network.weights[row.name].shape)
+    return network
 
 
 def score_documents(docs: DataFrame, network: ToxicityNetwork, keep: tuple[str, ...] | list[str] = ("doc_id",)) -> DataFrame:
