@@ -106,7 +106,7 @@ def ratio_double(num: ColumnOrName, den: ColumnOrName) -> Column:
 
 def trim_spaces(c: ColumnOrName) -> Column:
     """Remove leading and trailing U+0020 only; tabs, newlines and NBSP stay."""
-    return F.regexp_replace(_col(c), r"^ +| +$", "")
+    return F.trim(_col(c))
 
 
 def text_or_null(c: ColumnOrName) -> Column:

@@ -100,26 +100,3 @@ cohorts AS (SELECT c.cohort_month, c.months_since_first, c.active_customers, s.c
             FROM cells c JOIN sizes s USING (cohort_month))"""
 
 MART_CUSTOMER_COHORTS_SQL = "WITH " + COHORTS_SQL + "\nSELECT * FROM cohorts"
-
-#: Seller by month over valid orders, with the mean of per-order mean scores.
-MART_SELLER_MONTHLY_SQL = "WITH " + ORDER_FACT_SQL + """,
-sellers_clean AS (
-  SELECT seller_id, state,
-         array_to_string(list_transform(regexp_extract_all(city, '[\\pL\\pN]+|[^\\pL\\pN]+'),
-           lambda w: CASE WHEN regexp_matches(w, '^[\\pL\\pN]') THEN upper(substr(w, 1, 1)) || lower(substr(w, 2)) ELSE w END), '')
-           AS city
-  FROM cur_sellers),
-item_orders AS (
-  SELECT i.seller_id, f.month, i.order_id, count(*) AS items, sum(i.price + i.freight_value) AS revenue,
-         any_value(f.is_delivered) AS is_delivered, any_value(f.is_late) AS is_late
-  FROM cur_items i JOIN fo f USING (order_id) JOIN sellers_clean s ON i.seller_id = s.seller_id
-  WHERE f.is_valid GROUP BY i.seller_id, f.month, i.order_id),
-order_scores AS (
-  SELECT order_id, sum(score)::DECIMAL(38,0) AS s, count(*) AS n FROM cur_reviews WHERE score IS NOT NULL GROUP BY order_id)
-SELECT io.seller_id, upper(any_value(s.state)) AS seller_state, any_value(s.city) AS seller_city, io.month,
-       count(*) AS orders, sum(io.items) AS items, sum(io.revenue)::DECIMAL(22,2) AS revenue,
-       count(*) FILTER (WHERE io.is_delivered) AS delivered_orders,
-       count(*) FILTER (WHERE io.is_delivered AND io.is_late) AS late_orders,
-       round(avg(os.s::DOUBLE / os.n), 2)::DECIMAL(10,2) AS avg_review_score
-FROM item_orders io JOIN sellers_clean s ON io.seller_id = s.seller_id LEFT JOIN order_scores os USING (order_id)
-GROUP BY io.seller_id, io.month"""

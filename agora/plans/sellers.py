@@ -11,10 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from agora.functions import is_valid_order, mean_double, ratio_double
-from agora.operators.ranking import rank_desc
+from agora.operators.ranking import count_greater, rank_desc
 from agora.operators.scalars import side_by_side
 from agora.plans.facts import SUM
-from agora.plans.marts import MART_SELLER_MONTHLY_SQL
 
 #: Id used to show the defaults of a lookup that finds no seller.
 UNKNOWN_SELLER_ID = "00000000000000000000000000000000"
@@ -155,9 +154,7 @@ def seller_scorecard(totals: DataFrame, dim_seller: DataFrame, extra_ids: tuple[
     # join the distribution with weight 0, so a default revenue gets a rank too.
     vals = totals.select(F.col("seller_state").alias("_s"), F.col("revenue").alias("_r"), F.lit(1).alias("_c"))
     vals = vals.unionByName(rows.select(F.col("state").alias("_s"), F.col("revenue").alias("_r"), F.lit(0).alias("_c")))
-    before = Window.orderBy(F.col("_r").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    overall = vals.groupBy("_r").agg(F.sum("_c").alias("_n"))
-    overall = overall.withColumn("_greater", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    overall = count_greater(vals, "_r", "_greater", F.col("_c"))
     before_s = Window.partitionBy("_s").orderBy(F.col("_r").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
     in_state = vals.groupBy("_s", "_r").agg(F.sum("_c").alias("_n"))
     in_state = in_state.withColumn("_greater_s", F.coalesce(F.sum("_n").over(before_s), F.lit(0)))
@@ -226,17 +223,3 @@ def report_total_check(mart: DataFrame, fct_orders: DataFrame) -> DataFrame:
         "seller_revenue", "revenue", diff.alias("difference"),
         F.coalesce(F.round(diff, 2) == 0, F.lit(False)).alias("ok"),
     )
-
-
-# ---- reference SQL (DuckDB) --------------------------------------------------------------
-
-SELLER_TOTALS_SQL = "WITH mart AS (" + MART_SELLER_MONTHLY_SQL + """)
-SELECT seller_id, seller_state, seller_city, sum(orders) AS orders, sum(items) AS items, sum(revenue)::DECIMAL(22,2) AS revenue,
-       sum(delivered_orders) AS delivered_orders, sum(late_orders) AS late_orders, avg(avg_review_score)::DOUBLE AS avg_review_score,
-       sum(late_orders)::DOUBLE / nullif(sum(delivered_orders), 0) AS late_rate
-FROM mart GROUP BY seller_id, seller_state, seller_city"""
-
-LATE_BY_SELLER_STATE_SQL = "WITH mart AS (" + MART_SELLER_MONTHLY_SQL + """)
-SELECT seller_state, sum(late_orders) AS late_orders, sum(delivered_orders) AS delivered_orders,
-       sum(late_orders)::DOUBLE / nullif(sum(delivered_orders), 0) AS late_rate
-FROM mart GROUP BY seller_state"""

@@ -77,7 +77,10 @@ def review_state_as_of(reviews: DataFrame, orders: DataFrame, t: datetime) -> Da
 
 
 def first_seen(items: DataFrame, orders: DataFrame) -> DataFrame:
-    """First sale time of every product and seller (all statuses); never-sold ids are absent."""
+    """First sale time of every product and seller (all statuses); never-sold ids are absent.
+
+    The time is NULL for an id that was sold only in orders without a purchase time.
+    """
     j = items.select("order_id", "product_id", "seller_id").join(
         orders.select("order_id", "purchased_at"), "order_id", "inner"
     )
@@ -92,7 +95,7 @@ def first_seen(items: DataFrame, orders: DataFrame) -> DataFrame:
     ).select("e.entity", "e.entity_id", "purchased_at")
     return pairs.filter(F.col("entity_id").isNotNull()).groupBy("entity", "entity_id").agg(
         F.min("purchased_at").alias("first_sold_at")
-    ).filter(F.col("first_sold_at").isNotNull())
+    )
 
 
 def timeline_bounds(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -183,10 +186,10 @@ QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY updated_at DESC) = 1""
 
 FIRST_SEEN_SQL = "WITH " + CURRENT_ROWS_SQL + """
 SELECT 'product' AS entity, i.product_id AS entity_id, min(o.purchased_at) AS first_sold_at
-FROM cur_items i JOIN cur_orders o USING (order_id) WHERE i.product_id IS NOT NULL GROUP BY 2 HAVING min(o.purchased_at) IS NOT NULL
+FROM cur_items i JOIN cur_orders o USING (order_id) WHERE i.product_id IS NOT NULL GROUP BY 2
 UNION ALL
 SELECT 'seller', i.seller_id, min(o.purchased_at)
-FROM cur_items i JOIN cur_orders o USING (order_id) WHERE i.seller_id IS NOT NULL GROUP BY 2 HAVING min(o.purchased_at) IS NOT NULL"""
+FROM cur_items i JOIN cur_orders o USING (order_id) WHERE i.seller_id IS NOT NULL GROUP BY 2"""
 
 REVIEW_VISIBILITY_SQL = "WITH " + CURRENT_ROWS_SQL + """,
 v AS (SELECT r.review_id, r.order_id, r.sent_at,

@@ -9,11 +9,14 @@ appended to a results table; a failing step stops that batch's later steps only.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.plans import quality, reconcile
-from agora.plans.warehouse import Warehouse
+from agora.plans.schedule import RunSchedule
+from agora.plans.warehouse import DAILY_RUNS, Warehouse
 from agora.schemas import CHANGE_LOGS
 from agora.streaming.upsert import VersionedTable, change_log_stream
 
@@ -56,7 +59,10 @@ class RefreshJob:
         current = {n: t.current() for n, t in self.tables.items()}
         current["category_translation"] = self.translation
         # The snapshot history is replayed from every version stored so far.
-        wh = Warehouse(self.spark, current, customers_log=current["customers"])
+        people = self.tables["customers"].versions()
+        latest = people.agg(F.max("committed_at")).first()[0] or DAILY_RUNS.first
+        schedule = RunSchedule.daily(DAILY_RUNS.first, max(latest, DAILY_RUNS.first) + timedelta(days=1))
+        wh = Warehouse(self.spark, current, customers_log=people, schedule=schedule)
         models = {**wh.models(), "stg_orders": wh.stg_orders, "stg_order_items": wh.stg_order_items,
                   "stg_payments": wh.stg_payments, "stg_reviews": wh.stg_reviews, "stg_products": wh.stg_products,
                   "stg_sellers": wh.stg_sellers}

@@ -43,14 +43,17 @@ class VersionedTable:
         except AnalysisException:
             return self.spark.createDataFrame([], "batch_id long, attempt string")
 
-    def current(self) -> DataFrame:
-        """Newest stored version per key among committed attempts."""
-        attempts = [r["attempt"] for r in self.commits().select("attempt").collect()]
+    def versions(self) -> DataFrame:
+        """Every version that a committed attempt has applied."""
         schema = self.spec.source_schema.add("attempt", StringType())
-        if not attempts:
+        commits = self.commits().select("attempt").distinct()
+        if commits.isEmpty():
             return self.spark.createDataFrame([], self.spec.source_schema)
-        rows = self.spark.read.schema(schema).parquet(f"{self.root}/data").filter(F.col("attempt").isin(attempts))
-        return newest_per_key(rows, self.spec.key).drop("attempt")
+        return self.spark.read.schema(schema).parquet(f"{self.root}/data").join(commits, "attempt", "left_semi").drop("attempt")
+
+    def current(self) -> DataFrame:
+        """Newest stored version per key among committed attempts."""
+        return newest_per_key(self.versions(), self.spec.key)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> int:
         """Apply one micro-batch; returns the number of keys applied (0 when replayed)."""
