@@ -20,6 +20,7 @@ from agora.plans import (
 )
 from agora.plans.load import LOOKBACK, RawStore
 from agora.plans.schedule import RunSchedule
+from agora.plans import fulfilment
 from agora.plans.warehouse import DAILY_RUNS, Warehouse
 from agora.schemas import CHANGE_LOGS, ORDER_HEADERS, ORDER_ITEMS, TABLES
 from agora.session import checkpoint_root, work_dir
@@ -755,3 +756,14 @@ def stream_refresh(spark, source_dir) -> DataFrame:
     job = refresh.RefreshJob(spark, root, _src(spark, source_dir).log("category_translation"))
     refresh.start_refresh(spark, _stream_paths(source_dir), job, f"{root}/_checkpoint").awaitTermination()
     return job.results()
+
+
+# ---- fulfilment -------------------------------------------------------------------------
+
+def order_status_funnel(spark, source_dir) -> DataFrame:
+    return fulfilment.order_status_funnel(_src(spark, source_dir).current("order_headers"))
+
+
+def seller_delivery_sla(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    return fulfilment.seller_delivery_sla(s.current("order_items"), s.current("order_headers"))
