@@ -31,7 +31,7 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 #: Name of the file of ranks in the tokenizer folder.
 RANKS = "byte_bpe_multi_50k.tiktoken"
 #: Bytes of text in a block, except where one document is longer.
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 BLOCKS = "block long, doc_ids array<long>, codes binary, bucket int, word_codes binary, words binary"
 
 
