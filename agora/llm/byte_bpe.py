@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agora.llm.batches import slices
-from agora.llm.scratch import stored
+from agora.llm.scratch import stored_in_buckets
 
 #: How texts are split; each match is encoded separately.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -157,7 +157,7 @@ def encode_documents(spark: SparkSession, docs: DataFrame, ranks: bytes) -> Data
     """
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(_blocks(buckets), BLOCKS)
-    blocks = stored(spark, blocks, "bpe-blocks")
+    blocks = stored_in_buckets(spark, blocks, "bpe-blocks", "block")  # codes are the bulk: they stay where they are
     requests = blocks.where(F.col("bucket").isNotNull()).select("bucket", "block", "word_codes", "words")
     answers = requests.groupBy("bucket").applyInArrow(_encode_words(ranks), "block long, answer binary")
     documents = blocks.where(F.col("codes").isNotNull()).select("block", "doc_ids", "codes")
