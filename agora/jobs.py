@@ -32,7 +32,11 @@ from agora.streaming import refresh, upsert
 LAST_CUTOFF = DAILY_RUNS.last
 
 
-def _wh(spark: SparkSession, source_dir: str, persist: bool = False) -> Warehouse:
+#: Kept by reports that read the seller mart several times.
+SELLER_MART = ("mart_seller_monthly",)
+
+
+def _wh(spark: SparkSession, source_dir: str, persist: bool | tuple[str, ...] = False) -> Warehouse:
     return Warehouse.from_sources(SourceSet(spark, source_dir), persist=persist)
 
 
@@ -43,24 +47,24 @@ def _src(spark: SparkSession, source_dir: str) -> SourceSet:
 # ---- dashboard cards --------------------------------------------------------------------
 
 def total_revenue(spark, source_dir) -> DataFrame:
-    return dashboards.total_revenue(_wh(spark, source_dir).fct_orders)
+    return dashboards.total_revenue(_wh(spark, source_dir).orders("items"))
 
 
 def order_count(spark, source_dir) -> DataFrame:
-    return dashboards.order_count(_wh(spark, source_dir).fct_orders)
+    return dashboards.order_count(_wh(spark, source_dir).orders())
 
 
 def avg_order_value_with_items(spark, source_dir) -> DataFrame:
-    return dashboards.avg_order_value_with_items(_wh(spark, source_dir).fct_orders)
+    return dashboards.avg_order_value_with_items(_wh(spark, source_dir).orders("items"))
 
 
 def repeat_customer_share(spark, source_dir) -> DataFrame:
-    return dashboards.repeat_customer_share(_wh(spark, source_dir).fct_orders)
+    return dashboards.repeat_customer_share(_wh(spark, source_dir).orders("sequence"))
 
 
 def revenue_by_month(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return dashboards.revenue_by_month(wh.fct_orders, wh.dim_date)
+    return dashboards.revenue_by_month(wh.orders("items"), wh.dim_date)
 
 
 def top_categories(spark, source_dir) -> DataFrame:
@@ -69,8 +73,7 @@ def top_categories(spark, source_dir) -> DataFrame:
 
 
 def revenue_by_state(spark, source_dir) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return dashboards.revenue_by_state(wh.fct_orders, wh.dim_customer)
+    return dashboards.revenue_by_state(_wh(spark, source_dir).orders("items", "address"))
 
 
 def payment_mix(spark, source_dir) -> DataFrame:
@@ -86,39 +89,37 @@ def retention_curve(spark, source_dir) -> DataFrame:
 
 
 def multi_order_customers(spark, source_dir) -> DataFrame:
-    return dashboards.multi_order_customers(_wh(spark, source_dir).fct_orders)
+    return dashboards.multi_order_customers(_wh(spark, source_dir).orders())
 
 
 def late_rate_by_month(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return dashboards.late_rate_by_month(wh.fct_orders, wh.dim_date)
+    return dashboards.late_rate_by_month(wh.orders(), wh.dim_date)
 
 
 def review_score_by_delay(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return dashboards.review_score_by_delay(wh.fct_orders, wh.fct_reviews)
+    return dashboards.review_score_by_delay(wh.orders(), wh.fct_reviews)
 
 
 def late_delivery_pct(spark, source_dir) -> DataFrame:
-    return dashboards.late_delivery_pct(_wh(spark, source_dir).fct_orders)
+    return dashboards.late_delivery_pct(_wh(spark, source_dir).orders())
 
 
 def median_delivery_days(spark, source_dir) -> DataFrame:
-    return dashboards.median_delivery_days(_wh(spark, source_dir).fct_orders)
+    return dashboards.median_delivery_days(_wh(spark, source_dir).orders())
 
 
 def late_rate_by_state(spark, source_dir) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return dashboards.late_rate_by_state(wh.fct_orders, wh.dim_customer)
+    return dashboards.late_rate_by_state(_wh(spark, source_dir).orders("address"))
 
 
 def approx_delivery_quantiles(spark, source_dir) -> DataFrame:
-    return dashboards.approx_delivery_quantiles(_wh(spark, source_dir).fct_orders)
+    return dashboards.approx_delivery_quantiles(_wh(spark, source_dir).orders())
 
 
 def approx_active_customers(spark, source_dir) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return dashboards.approx_active_customers(wh.fct_orders, wh.dim_customer)
+    return dashboards.approx_active_customers(_wh(spark, source_dir).orders("address"))
 
 
 # ---- models -----------------------------------------------------------------------------
@@ -221,21 +222,20 @@ def scd2_capture_stats(spark, source_dir) -> DataFrame:
 
 def order_kpis_by_month(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return measures.order_kpis_by_month(wh.fct_orders, wh.fct_order_items)
+    return measures.order_kpis_by_month(wh.orders("items", "sequence"), wh.fct_order_items)
 
 
 def item_revenue_by_customer_state(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return measures.item_revenue_by_customer_state(wh.fct_orders, wh.dim_customer, wh.fct_order_items)
+    return measures.item_revenue_by_customer_state(wh.orders("address"), wh.fct_order_items)
 
 
 def repeat_customer_pct(spark, source_dir) -> DataFrame:
-    return measures.repeat_customer_pct(_wh(spark, source_dir).fct_orders)
+    return measures.repeat_customer_pct(_wh(spark, source_dir).orders())
 
 
 def revenue_pct_of_total(spark, source_dir) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return measures.revenue_pct_of_total(wh.fct_orders, wh.dim_customer)
+    return measures.revenue_pct_of_total(_wh(spark, source_dir).orders("items", "address"))
 
 
 def last_order_date(spark, source_dir) -> DataFrame:
@@ -243,16 +243,16 @@ def last_order_date(spark, source_dir) -> DataFrame:
 
 
 def sales_trend_table(spark, source_dir) -> DataFrame:
-    return measures.sales_trend_table(spark, _wh(spark, source_dir).fct_orders)
+    return measures.sales_trend_table(spark, _wh(spark, source_dir).orders("items"))
 
 
 def delivery_kpis_by_month(spark, source_dir) -> DataFrame:
-    return measures.delivery_kpis_by_month(_wh(spark, source_dir).fct_orders)
+    return measures.delivery_kpis_by_month(_wh(spark, source_dir).orders())
 
 
 def review_kpis_by_month(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return measures.review_kpis_by_month(wh.fct_reviews, wh.fct_orders)
+    return measures.review_kpis_by_month(wh.fct_reviews, wh.orders())
 
 
 def payment_kpis_by_month(spark, source_dir) -> DataFrame:
@@ -263,17 +263,16 @@ def payment_kpis_by_month(spark, source_dir) -> DataFrame:
 
 def sliced_kpis(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.sliced_kpis(wh.fct_orders, wh.dim_customer, wh.fct_reviews, year=2018, state="SP")
+    return reports.sliced_kpis(wh.orders("items", "address"), wh.fct_reviews, year=2018, state="SP")
 
 
 def top_n_by_measure(spark, source_dir) -> DataFrame:
-    wh = _wh(spark, source_dir)
-    return reports.top_n_by_measure(wh.fct_orders, wh.dim_customer, year=2017, n=5)
+    return reports.top_n_by_measure(_wh(spark, source_dir).orders("items", "address"), year=2017, n=5)
 
 
 def delivery_breakdown(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return reports.delivery_breakdown(wh.fct_orders, wh.dim_customer, wh.fct_reviews)
+    return reports.delivery_breakdown(wh.orders("address"), wh.fct_reviews)
 
 
 def cohort_triangle(spark, source_dir) -> DataFrame:
@@ -281,20 +280,20 @@ def cohort_triangle(spark, source_dir) -> DataFrame:
 
 
 def seller_leaderboard(spark, source_dir) -> DataFrame:
-    return sellers.seller_leaderboard(_wh(spark, source_dir).mart_seller_monthly)
+    return sellers.seller_leaderboard(_wh(spark, source_dir, persist=SELLER_MART).mart_seller_monthly)
 
 
 def seller_revenue_rank(spark, source_dir) -> DataFrame:
-    return sellers.seller_revenue_rank(_wh(spark, source_dir).mart_seller_monthly, year=2018)
+    return sellers.seller_revenue_rank(_wh(spark, source_dir, persist=SELLER_MART).mart_seller_monthly, year=2018)
 
 
 def seller_drill_through(spark, source_dir) -> DataFrame:
-    return sellers.seller_drill_through(_wh(spark, source_dir).mart_seller_monthly)
+    return sellers.seller_drill_through(_wh(spark, source_dir, persist=SELLER_MART).mart_seller_monthly)
 
 
 def seller_region_view(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return sellers.seller_region_view(wh.dim_seller, wh.mart_seller_monthly, wh.fct_order_items, wh.fct_orders)
+    return sellers.seller_region_view(wh.dim_seller, wh.mart_seller_monthly, wh.fct_order_items, wh.orders("items"))
 
 
 def seller_monthly_enriched(spark, source_dir) -> DataFrame:
@@ -307,7 +306,7 @@ def selected_seller_label(spark, source_dir) -> DataFrame:
 
 def report_total_check(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return sellers.report_total_check(wh.mart_seller_monthly, wh.fct_orders)
+    return sellers.report_total_check(wh.mart_seller_monthly, wh.orders("items"))
 
 
 def seller_totals(spark, source_dir) -> DataFrame:
@@ -327,12 +326,12 @@ def late_by_seller_state(spark, source_dir) -> DataFrame:
 
 
 def seller_scorecard(spark, source_dir) -> DataFrame:
-    wh = _wh(spark, source_dir)
+    wh = _wh(spark, source_dir, persist=SELLER_MART)
     return sellers.seller_scorecard(sellers.seller_totals(wh.mart_seller_monthly), wh.dim_seller)
 
 
 def seller_trend_dense(spark, source_dir) -> DataFrame:
-    return sellers.seller_trend_dense(_wh(spark, source_dir).mart_seller_monthly)
+    return sellers.seller_trend_dense(_wh(spark, source_dir, persist=SELLER_MART).mart_seller_monthly)
 
 
 def seller_risk_flags(spark, source_dir) -> DataFrame:
@@ -400,7 +399,7 @@ def check_delivered_has_date(spark, source_dir) -> DataFrame:
 
 def check_item_status_matches(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return quality.check_item_status_matches(wh.fct_order_items, wh.fct_orders)
+    return quality.check_item_status_matches(wh.fct_order_items, wh.orders())
 
 
 def check_one_current_version(spark, source_dir) -> DataFrame:
@@ -413,7 +412,7 @@ def check_lifecycle_order(spark, source_dir) -> DataFrame:
 
 def check_revenue_equals_items(spark, source_dir) -> DataFrame:
     wh = _wh(spark, source_dir)
-    return quality.check_revenue_equals_items(wh.fct_orders, wh.fct_order_items)
+    return quality.check_revenue_equals_items(wh.orders("items"), wh.fct_order_items)
 
 
 def check_review_after_purchase(spark, source_dir) -> DataFrame:

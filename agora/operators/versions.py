@@ -39,14 +39,11 @@ def changed_keys(df: DataFrame, key: Sequence[str], a, b, version: str = "update
 def change_set(df: DataFrame, key: Sequence[str], a, b, version: str = "updated_at") -> DataFrame:
     """Rows changed in ``(a, b]``, each in its state at ``b``.
 
-    A key is changed when it has a version inside the window; its row is the newest
-    version at or before ``b``. Only versions at or before ``b`` are ranked, and the
-    changed-key set is applied as a semi join.
+    A key is changed when it has a version inside the window; the newest of those is its
+    state at ``b``. So both bounds reach the scan, and only versions in the window are ranked.
     """
     v = F.col(version)
-    upto_b = df.filter(v <= F.lit(b))
-    newest = newest_per_key(upto_b, key, version)
-    return newest.filter(v > F.lit(a))
+    return newest_per_key(df.filter((v > F.lit(a)) & (v <= F.lit(b))), key, version)
 
 
 def apply_changes(state: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from agora.functions import exact_mean, is_valid_order, percent
 from agora.functions.columns import half_up_sql
-from agora.plans.facts import CURRENT_ROWS_SQL, ORDER_FACT_SQL, SUM
+from agora.plans.facts import CURRENT_ROWS_SQL, ORDER_FACT_SQL, SUM, by_state
 from agora.plans.marts import COHORTS_SQL
 
 
@@ -63,8 +63,8 @@ def top_categories(fct_order_items: DataFrame, dim_product: DataFrame, n: int =
     return agg.orderBy(F.col("revenue").desc_nulls_last(), F.col("category").asc_nulls_last()).limit(n)
 
 
-def revenue_by_state(fct_orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    v = _valid(fct_orders).join(dim_customer.select("customer_sk", "state"), "customer_sk", "inner")
+def revenue_by_state(fct_orders: DataFrame) -> DataFrame:
+    v = by_state(_valid(fct_orders))
     return v.groupBy("state").agg(F.sum("gross_revenue").cast(SUM).alias("revenue"))
 
 
@@ -158,8 +158,8 @@ def median_delivery_days(fct_orders: DataFrame) -> DataFrame:
     return exact_median(_delivered(fct_orders), "delivery_days").withColumnRenamed("median", "median_days")
 
 
-def late_rate_by_state(fct_orders: DataFrame, dim_customer: DataFrame, min_orders: int = 100) -> DataFrame:
-    d = _delivered(fct_orders).join(dim_customer.select("customer_sk", "state"), "customer_sk", "inner")
+def late_rate_by_state(fct_orders: DataFrame, min_orders: int = 100) -> DataFrame:
+    d = by_state(_delivered(fct_orders))
     agg = d.groupBy("state").agg(
         F.count(F.lit(1)).alias("_n"), F.count(F.when(F.col("is_late"), 1)).alias("_late")
     )
@@ -176,12 +176,12 @@ def approx_delivery_quantiles(fct_orders: DataFrame, accuracy: int = 10000) -> D
     return agg.select("month", "n", F.col("_q")[0].alias("p50_days"), F.col("_q")[1].alias("p90_days"))
 
 
-def approx_active_customers(fct_orders: DataFrame, dim_customer: DataFrame, rsd: float = 0.02) -> DataFrame:
+def approx_active_customers(fct_orders: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct people per (month, customer state) with HyperLogLog++.
 
     The estimate is capped by the exact order count, which bounds distinct people.
     """
-    v = _valid(fct_orders).join(dim_customer.select("customer_sk", "state"), "customer_sk", "inner")
+    v = by_state(_valid(fct_orders))
     v = v.withColumn("month", F.trunc(F.to_date("purchased_at"), "month"))
     agg = v.groupBy("month", "state").agg(
         F.count(F.lit(1)).alias("orders"), F.approx_count_distinct("customer_unique_id", rsd).alias("_approx")

@@ -15,9 +15,6 @@ from agora.functions.columns import half_up_sql
 from agora.operators.sequence import sequence_number
 
 SUM = DecimalType(22, 2)
-def _zero():
-    return F.lit(0).cast(SUM)
-
 FCT_ORDERS_COLUMNS = [
     "order_id", "customer_sk", "customer_unique_id", "purchase_date_key", "order_status", "purchased_at",
     "approved_at", "delivered_carrier_at", "delivered_customer_at", "estimated_delivery_date", "item_count",
@@ -60,19 +57,18 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     )
 
 
-def with_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Orders with their child totals; a missing child gives 0. Orphan children are ignored."""
-    out = orders.join(item_totals(items), "order_id", "left").join(payment_totals(payments), "order_id", "left")
-    return out.withColumns(
-        {
-            "item_count": F.coalesce("item_count", F.lit(0).cast("long")),
-            "seller_count": F.coalesce("seller_count", F.lit(0).cast("long")),
-            "items_value": F.coalesce("items_value", _zero()),
-            "freight_value": F.coalesce("freight_value", _zero()),
-            "gross_revenue": F.coalesce("gross_revenue", _zero()),
-            "payment_value": F.coalesce("payment_value", _zero()),
-        }
-    )
+ITEM_TOTALS = {"item_count": "long", "seller_count": "long", "items_value": SUM, "freight_value": SUM, "gross_revenue": SUM}
+PAYMENT_TOTALS = {"payment_value": SUM}
+
+
+def with_rollup(orders: DataFrame, items: DataFrame | None, payments: DataFrame | None) -> DataFrame:
+    """Orders with the totals of the given children; a missing child gives 0. Orphan children are ignored."""
+    out, zeros = orders, {}
+    if items is not None:
+        out, zeros = out.join(item_totals(items), "order_id", "left"), zeros | ITEM_TOTALS
+    if payments is not None:
+        out, zeros = out.join(payment_totals(payments), "order_id", "left"), zeros | PAYMENT_TOTALS
+    return out.withColumns({name: F.coalesce(name, F.lit(0).cast(kind)) for name, kind in zeros.items()})
 
 
 def order_rollup(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
@@ -151,6 +147,11 @@ def with_customer_version(orders: DataFrame, dim_customer: DataFrame) -> DataFra
     return orders.join(d, cond, "left").drop("_d_person", "_d_from", "_d_to")
 
 
+def by_state(orders: DataFrame) -> DataFrame:
+    """Orders whose customer had a known address at purchase, with its ``state``."""
+    return orders.filter(F.col("customer_sk").isNotNull()).withColumn("state", F.col("customer_state"))
+
+
 def point_in_time_join(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     return with_customer_version(orders, dim_customer).select(
         "order_id", "customer_unique_id", "purchased_at", "customer_sk",
@@ -158,23 +159,36 @@ def point_in_time_join(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
     )
 
 
+def order_layers(
+    orders: DataFrame, items: DataFrame | None = None, payments: DataFrame | None = None,
+    dim_customer: DataFrame | None = None, sequence: bool = False,
+) -> DataFrame:
+    """Orders with delivery metrics and date key, plus only the layers that are asked for.
+
+    ``items`` adds item totals, ``payments`` payment totals, ``sequence`` the customer's order
+    numbers and ``dim_customer`` the address version at purchase with its state. A join or a
+    window can't be pruned from a plan, so a report that needs no layer should not pay for it.
+    """
+    base = with_delivery_metrics(with_rollup(orders, items, payments))
+    if sequence:
+        base = with_order_sequence(base)
+    if dim_customer is not None:
+        base = with_customer_version(base, dim_customer)
+    return base.withColumn("purchase_date_key", date_key("purchased_at"))
+
+
 def fct_orders(orders: DataFrame, items: DataFrame, payments: DataFrame, dim_customer: DataFrame) -> DataFrame:
     """Order fact: attributes, rollups, delivery metrics, customer sequence, address version.
 
     ``_loaded_at`` is the newest load time of the order and its children when the inputs
     carry load times (raw tables), else NULL.
     """
-    base = with_rollup(orders, items, payments)
-    base = with_delivery_metrics(base)
-    base = with_order_sequence(base)
-    base = with_customer_version(base, dim_customer)
+    base = order_layers(orders, items, payments, dim_customer, sequence=True)
     loads = [c for c in ("_loaded_at", "_items_loaded_at", "_payments_loaded_at") if c in base.columns]
     loaded = F.greatest(*[F.col(c) for c in loads]) if len(loads) > 1 else (
         F.col(loads[0]) if loads else F.lit(None).cast("timestamp")
     )
-    return base.withColumn("purchase_date_key", date_key("purchased_at")).select(
-        *FCT_ORDERS_COLUMNS, loaded.alias("_loaded_at")
-    )
+    return base.select(*FCT_ORDERS_COLUMNS, loaded.alias("_loaded_at"))
 
 
 def fct_order_items(items: DataFrame, orders: DataFrame) -> DataFrame:

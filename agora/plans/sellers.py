@@ -6,7 +6,7 @@ over per-seller aggregates, one row per seller, never over fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -155,9 +155,7 @@ def seller_scorecard(totals: DataFrame, dim_seller: DataFrame, extra_ids: tuple[
     vals = totals.select(F.col("seller_state").alias("_s"), F.col("revenue").alias("_r"), F.lit(1).alias("_c"))
     vals = vals.unionByName(rows.select(F.col("state").alias("_s"), F.col("revenue").alias("_r"), F.lit(0).alias("_c")))
     overall = count_greater(vals, "_r", "_greater", F.col("_c"))
-    before_s = Window.partitionBy("_s").orderBy(F.col("_r").desc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
-    in_state = vals.groupBy("_s", "_r").agg(F.sum("_c").alias("_n"))
-    in_state = in_state.withColumn("_greater_s", F.coalesce(F.sum("_n").over(before_s), F.lit(0)))
+    in_state = count_greater(vals, "_r", "_greater_s", F.col("_c"), group=("_s",))
     rows = rows.join(overall.select("_r", "_greater"), rows["revenue"].eqNullSafe(overall["_r"]), "left").drop("_r")
     rows = rows.join(
         in_state.select("_s", "_r", "_greater_s"),

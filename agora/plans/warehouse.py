@@ -59,6 +59,9 @@ class Warehouse:
         """Serve model ``name`` from ``df`` (for example a table already written)."""
         self.__dict__[name] = df
 
+    def _keeps(self, name: str) -> bool:
+        return name in self.persist if isinstance(self.persist, tuple) else self.persist
+
     def _keep(self, df: DataFrame, name: str = "") -> DataFrame:
         """Materialize a model that several later models and checks read (when enabled).
 
@@ -66,7 +69,7 @@ class Warehouse:
         survives the loss of an executor, and later plans start from a shallow scan
         instead of re-analyzing the model's whole lineage.
         """
-        if not self.persist or (isinstance(self.persist, tuple) and name not in self.persist):
+        if not self._keeps(name):
             return df
         checkpoint_root(self.spark)
         kept = df.checkpoint(eager=True)
@@ -140,6 +143,20 @@ class Warehouse:
     def fct_orders(self) -> DataFrame:
         return self._keep(facts.fct_orders(self.stg_orders, self.stg_order_items, self.stg_payments, self.dim_customer), "fct_orders")
 
+    def orders(self, *layers: str) -> DataFrame:
+        """The order fact with only the named layers: ``items``, ``payments``, ``sequence``, ``address``.
+
+        Reports over a few columns of the fact use this, so that they read and shuffle no
+        table they don't need. ``address`` brings ``customer_state``, too.
+        """
+        return facts.order_layers(
+            self.stg_orders,
+            self.stg_order_items if "items" in layers else None,
+            self.stg_payments if "payments" in layers else None,
+            self.dim_customer if "address" in layers else None,
+            sequence="sequence" in layers,
+        )
+
     @cached_property
     def fct_order_items(self) -> DataFrame:
         return self._keep(facts.fct_order_items(self.stg_order_items, self.stg_orders), "fct_order_items")
@@ -153,13 +170,18 @@ class Warehouse:
         return self._keep(facts.fct_reviews(self.stg_reviews), "fct_reviews")
 
     # marts
+    @property
+    def _order_base(self) -> DataFrame:
+        """The stored or materialized order fact where there is one, else just what marts read of it."""
+        return self.fct_orders if self._keeps("fct_orders") or "fct_orders" in self.__dict__ else self.orders()
+
     @cached_property
     def mart_seller_monthly(self) -> DataFrame:
-        return self._keep(marts.mart_seller_monthly(self.fct_orders, self.fct_order_items, self.fct_reviews, self.dim_seller), "mart_seller_monthly")
+        return self._keep(marts.mart_seller_monthly(self._order_base, self.fct_order_items, self.fct_reviews, self.dim_seller), "mart_seller_monthly")
 
     @cached_property
     def mart_customer_cohorts(self) -> DataFrame:
-        return self._keep(marts.mart_customer_cohorts(self.fct_orders), "mart_customer_cohorts")
+        return self._keep(marts.mart_customer_cohorts(self._order_base), "mart_customer_cohorts")
 
     def model(self, name: str) -> DataFrame:
         if name not in MODEL_NAMES:

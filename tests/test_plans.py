@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import re
+
 from agora import jobs
 
 
 def _plan(df) -> str:
+    df.sparkSession.conf.set("spark.sql.maxMetadataStringLength", "2000")  # show all pushed filters
     return df._jdf.queryExecution().executedPlan().toString()
 
 
 def test_as_of_filter_is_pushed_and_columns_pruned(spark, small_dir):
     plan = _plan(jobs.changes_between(spark, small_dir))
-    assert "LessThanOrEqual(updated_at,2018-03-08T00:00)" in plan
+    assert "LessThanOrEqual(updated_at,2018-03-08T00:00)" in plan and "GreaterThan(updated_at,2018-03-01T00:00)" in plan
     assert "ReadSchema: struct<order_id:string,updated_at:timestamp_ntz>" in plan
 
 
@@ -31,3 +34,14 @@ def test_no_cartesian_products_in_reports(spark, small_dir):
               jobs.reconcile_source_totals):
         plan = _plan(q(spark, small_dir))
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, q.__name__
+
+
+def test_reports_read_only_the_tables_they_need(spark, small_dir):
+    needed = {
+        jobs.order_count: {"order_headers"},
+        jobs.late_delivery_pct: {"order_headers"},
+        jobs.total_revenue: {"order_headers", "order_items"},
+        jobs.seller_totals: {"order_headers", "order_items", "order_reviews", "sellers"},
+    }
+    for q, tables in needed.items():
+        assert {re.search(r"(\w+)\.parquet", f)[1] for f in q(spark, small_dir).inputFiles()} == tables, q.__name__

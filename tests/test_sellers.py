@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from agora.operators.ranking import rank_desc
+from agora.operators.ranking import count_greater, rank_desc
 from agora.plans import sellers, temporal
 
 MART = (
@@ -53,6 +53,20 @@ def test_ranks_of_many_rows_equal_a_plain_window(spark):
     assert ranked.count() == 20000 and ranked.where("rank <> plain").count() == 0
 
 
+def test_greater_values_are_counted_within_a_group(spark):
+    rows = spark.createDataFrame([("x", 3), ("x", 1), ("x", 3), ("y", 2), (None, 5), (None, None)], "g string, v int")
+    counted = count_greater(rows, "v", "n", ranges=3, group=("g",)).collect()
+    assert {(r.g, r.v): r.n for r in counted} == {("x", 3): 0, ("x", 1): 2, ("y", 2): 0, (None, 5): 0, (None, None): 1}
+
+
+def test_scorecard_ranks_overall_and_in_the_state(spark):
+    mart = small_mart(spark)
+    known = spark.createDataFrame([("a",), ("b",), ("c",)], "seller_id string")
+    rows = {r.lookup_id: r for r in sellers.seller_scorecard(sellers.seller_totals(mart), known, ("nobody",)).collect()}
+    assert [(rows[i].rank_overall, rows[i].rank_in_state) for i in "abc"] == [(1, 1), (1, 1), (3, 1)]
+    assert (rows["nobody"].state, rows["nobody"].rank_overall) == ("not found", 4)
+
+
 def test_things_sold_only_in_undated_orders_are_kept(spark):
     items = spark.createDataFrame([("o", "p", "s")], "order_id string, product_id string, seller_id string")
     orders = spark.createDataFrame([("o", None)], "order_id string, purchased_at timestamp_ntz")
