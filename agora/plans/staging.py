@@ -37,13 +37,11 @@ def stg_payments(payments: DataFrame) -> DataFrame:
 def stg_products(products: DataFrame, translation: DataFrame) -> DataFrame:
     """Category in English when translated, else the original name, else ``'unknown'``.
 
-    The translation table is a fixed lookup of a few dozen rows, so it is broadcast; the
-    match is exact (case and blanks count).
+    The match is exact (case and blanks count). Spark broadcasts the translations where their
+    size allows it.
     """
-    tr = F.broadcast(
-        translation.select(
-            F.col("category_name").alias("_tr_name"), F.col("category_name_english").alias("_tr_english")
-        )
+    tr = translation.select(
+        F.col("category_name").alias("_tr_name"), F.col("category_name_english").alias("_tr_english")
     )
     joined = products.join(tr, products["category_name"] == tr["_tr_name"], "left")
     return _with_load_time(
