@@ -58,14 +58,17 @@ class LineRuns:
             self._put(self.merged(full), level + 1)
 
 
-def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 3) -> DataFrame:
+def drop_repeated_lines(
+    spark: SparkSession, docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 3, last_copy: str | None = None
+) -> DataFrame:
     """``docs`` (doc_id, text and any others) without repeated lines, and with ``n_lines`` and ``n_dropped``.
 
     Lines whose key has at least ``min_chars`` characters and occurs in at least ``min_docs``
     documents are kept only in the largest doc_id that holds it. The other lines stay, joined
     by line breaks. A null text is an empty line. Rows with the same doc_id count as one
     document; a null doc_id is below all others. ``n_lines`` (before dropping) and
-    ``n_dropped`` replace columns of these names.
+    ``n_dropped`` replace columns of these names. A name given as ``last_copy`` adds a column
+    that is true for documents that hold the kept copy of a repeated line.
     """
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63)))
     text = F.coalesce("text", F.lit(""))
@@ -81,15 +84,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, min_chars: int = 4
         above = cut
 
     repeated = runs.merged().where(F.col("docs") >= min_docs)
-    dropped = keyed.join(repeated, KEY).where(F.col("doc") < F.col("owner"))
-    dropped = dropped.groupBy("doc", "text_hash").agg(F.collect_set("at").alias("dropped")).hint("shuffle_hash")
+    found, goes = keyed.join(repeated, KEY), F.col("doc") < F.col("owner")
+    if last_copy is None:
+        dropped = found.where(goes).groupBy("doc", "text_hash").agg(F.collect_set("at").alias("dropped"))
+    else:
+        dropped = found.groupBy("doc", "text_hash").agg(F.collect_set(F.when(goes, F.col("at"))).alias("dropped"), F.max(~goes).alias("owns"))
+    dropped = dropped.hint("shuffle_hash")
 
     split = F.split(text, "\n")
     kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("dropped", i)), "\n")
-    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
+    others = [c for c in docs.columns if c not in ("n_lines", "n_dropped", last_copy)]
     joined = docs.select(*others, doc.alias("doc"), F.xxhash64(text).alias("text_hash")).join(dropped, ["doc", "text_hash"], "left")
     return joined.select(
         *[F.when(F.col("dropped").isNull(), text).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in others],
         F.size(split).cast("long").alias("n_lines"),
         F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
+        *([] if last_copy is None else [F.coalesce("owns", F.lit(False)).alias(last_copy)]),
     )

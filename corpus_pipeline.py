@@ -16,6 +16,9 @@ from agora.llm.shingle_join import similar_documents
 from agora.llm.toxicity import THRESHOLD, fit, score_documents
 from agora.session import configure
 
+#: Column between two stages: whether a document holds the only copy left of a repeated line.
+LAST_COPY = "has_last_copy"
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that score below the toxicity threshold; rows with a null doc_id are judged by their own text, too."""
@@ -24,18 +27,29 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the lines that a later document repeats; those left without text go."""
-    kept = drop_repeated_lines(spark, docs)
+    """Documents without the lines that a later document repeats; those left without text go.
+
+    Documents that hold the only copy left of such a line are marked, so that the next stage keeps them.
+    """
+    kept = drop_repeated_lines(spark, docs, last_copy=LAST_COPY)
     kept = kept.where((F.col("n_dropped") == 0) | (F.length(F.btrim("text")) > 0))
     if "n_chars" in docs.columns:
         kept = kept.withColumn("n_chars", F.when(F.col("n_dropped") == 0, F.col("n_chars")).otherwise(F.char_length("text").cast("long")))
-    return kept.select(*docs.columns)
+    return kept.select(*docs.columns, LAST_COPY)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest doc_id of each group of similar ones; rows without an id stay."""
-    others = similar_documents(spark, docs).where("component_id < doc_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of similar ones; rows without an id stay.
+
+    Documents with the only copy left of a repeated line all stay, so that no line is lost. A
+    group without such documents keeps the one with the largest doc_id.
+    """
+    groups = similar_documents(spark, docs).select("doc_id", "component_id")
+    holders = docs.where(LAST_COPY).select("doc_id", LAST_COPY).distinct()
+    groups = stored(spark, groups.join(holders, "doc_id", "left"), "near-duplicates")
+    kept = groups.groupBy("component_id").agg(F.coalesce(F.max(F.when(F.col(LAST_COPY), F.col("doc_id"))), F.max("doc_id")).alias("doc_id"))
+    others = groups.where(F.col(LAST_COPY).isNull()).join(kept, "doc_id", "left_anti").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(*[c for c in docs.columns if c != LAST_COPY])
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
