@@ -155,11 +155,14 @@ def compare_with_next(spark: SparkSession, docs: DataFrame) -> DataFrame:
     least, cuts = rows.agg(F.min("key"), F.percentile_approx("key", shares, 100 * n)).first()
     if least is None:
         return spark.createDataFrame([], RESULT)
-    cuts = sorted({c for c in cuts if c > least}) if n > 1 else []
-    starts = F.array(*(F.lit(c) for c in [least, *cuts]))
-    part = F.size(F.filter(starts, lambda c: c <= F.col("key"))) - 1
+    reached = lambda bounds: F.size(F.filter(F.array(*(F.lit(b) for b in bounds)), lambda b: b <= F.col("key"))) - 1
+    firsts = [least]
+    if n > 1:  # cuts are rounded to doubles, so each range starts at the smallest id that it really has
+        cuts = [least, *sorted({c for c in cuts if c > least})]
+        firsts = sorted(r.first for r in rows.groupBy(reached(cuts).alias("part")).agg(F.min("key").alias("first")).collect())
+    starts, part = F.array(*(F.lit(k) for k in firsts)), reached(firsts)
     place = lambda where, ahead: F.struct(where.cast("int").alias("part"), F.lit(ahead).alias("ahead"))
-    first = F.array(place(part, False), place(F.pmod(part - 1, F.lit(len(cuts) + 1)), True))
+    first = F.array(place(part, False), place(F.pmod(part - 1, F.lit(len(firsts))), True))
     placed = rows.withColumn("place", F.explode(F.when(F.array_contains(starts, F.col("key")), first).otherwise(F.array(place(part, False)))))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,5 +176,5 @@ def compare_with_next(spark: SparkSession, docs: DataFrame) -> DataFrame:
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*found), schema.types)], schema=schema)
 
-    ranges = placed.repartitionById(len(cuts) + 1, F.col("place.part")).sortWithinPartitions("place.ahead", "key", "text")
+    ranges = placed.repartitionById(len(firsts), F.col("place.part")).sortWithinPartitions("place.ahead", "key", "text")
     return ranges.select(F.col("doc_id").cast("long"), "text", "place.ahead").mapInArrow(compare, RESULT)

@@ -162,6 +162,17 @@ def test_fingerprints_and_edited_texts(spark, docs, texts):
     assert found[10].fingerprint == found[len(values) - 2].fingerprint != found[11].fingerprint
 
 
+def test_fingerprints_of_documents_with_large_ids(spark):
+    draw = random.Random(2)
+    ids = sorted(draw.getrandbits(64) - (1 << 63) for _ in range(200)) + [(1 << 63) - 1]
+    docs = spark.createDataFrame([(k, f"text {i} " * 9) for i, k in enumerate(ids)], "doc_id long, text string")
+    found = {r.doc_id: r for r in fingerprints.compare_with_next(spark, docs).collect()}
+    assert sorted(found) == ids
+    for i, k in enumerate(ids):
+        text, after = f"text {i} " * 9, f"text {(i + 1) % len(ids)} " * 9
+        assert found[k].edited_sha256 == hashlib.sha256((text[: len(text) - len(text) // 4] + after[: len(text) // 4]).encode()).hexdigest()
+
+
 def test_byte_bpe_equals_the_library_and_decodes(spark, docs, texts):
     import tiktoken
 
