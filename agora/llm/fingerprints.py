@@ -92,11 +92,16 @@ def common_extension(a: PrefixHashes, i: int, b: PrefixHashes, j: int) -> int:
     return low
 
 
-def fingerprint(hashes: PrefixHashes) -> str:
+def span_width(n: int) -> int:
+    """Characters of a span in a text of n characters."""
+    return next(w for w in WIDTHS if 2 * w <= n or w == 1)
+
+
+def fingerprint(hashes: PrefixHashes, width: int | None = None) -> str:
     """Number of characters, hash of the whole text and the smallest distinct span hashes, in hexadecimal."""
     spans = np.zeros(0, np.uint32)
     if hashes.n:
-        spans = hashes.all_spans(next(w for w in WIDTHS if 2 * w <= hashes.n or w == 1))
+        spans = hashes.all_spans(width or span_width(hashes.n))
         if len(spans) > 4 * KEPT:
             few = np.unique(spans[spans <= np.partition(spans, 2 * KEPT)[2 * KEPT]])
             spans = few if len(few) >= KEPT else spans
@@ -117,6 +122,14 @@ def likeness(a: str, b: str) -> float:
     return 2 * jaccard / (1 + jaccard)
 
 
+def text_likeness(a: PrefixHashes, a_mark: str, b: PrefixHashes, b_mark: str) -> float:
+    """Likeness of two texts with these fingerprints; if their spans differ in width, both are compared at the smaller one."""
+    widths = span_width(a.n), span_width(b.n)
+    if a.n and b.n and widths[0] != widths[1]:
+        a_mark, b_mark = fingerprint(a, min(widths)), fingerprint(b, min(widths))
+    return likeness(a_mark, b_mark)
+
+
 def _rows(docs: Iterator[tuple[int | None, str, bool]]) -> Iterator[tuple]:
     """Result rows of documents in order; each is edited with the one after it."""
     before = None
@@ -130,7 +143,7 @@ def _rows(docs: Iterator[tuple[int | None, str, bool]]) -> Iterator[tuple]:
             edited_hashes = PrefixHashes(edited)
             edited_mark = fingerprint(edited_hashes)
             digest = hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest()
-            near = likeness(own_mark, edited_mark), likeness(own_mark, mark)
+            near = text_likeness(own_hashes, own_mark, edited_hashes, edited_mark), text_likeness(own_hashes, own_mark, hashes, mark)
             yield own_id, len(own), digest, own_mark, edited_mark, *near, common_extension(own_hashes, 0, edited_hashes, 0)
         before = doc_id, text, hashes, mark
         if ahead:

@@ -162,6 +162,13 @@ def test_fingerprints_and_edited_texts(spark, docs, texts):
     assert found[10].fingerprint == found[len(values) - 2].fingerprint != found[11].fingerprint
 
 
+def test_texts_on_both_sides_of_a_span_width_are_alike(spark):
+    text = "A short text that has just about fifty characters."
+    docs = spark.createDataFrame([(0, text), (1, text[:47]), (2, text), (3, "")], "doc_id long, text string")
+    found = {r.doc_id: r for r in fingerprints.compare_with_next(spark, docs).collect()}
+    assert found[0].near_next > 0.9 and found[1].near_next > 0.9 and found[2].near_edited > 0.7 and found[2].near_next == 0
+
+
 def test_fingerprints_of_documents_with_large_ids(spark):
     draw = random.Random(2)
     ids = sorted(draw.getrandbits(64) - (1 << 63) for _ in range(200)) + [(1 << 63) - 1]
