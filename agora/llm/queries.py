@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm import byte_bpe, fingerprints, line_dedup, packing, sharding, shingle_join, token_counts, token_store, top_k, toxicity
+from agora.llm import (
+    byte_bpe, fingerprints, hamming_search, line_dedup, packing, sharding, shingle_join, token_alignment, token_counts, token_store, top_k, toxicity, whitening
+)
+from agora.llm.vectors import usable_vectors
 from agora.session import configure, work_dir
 
 #: Shards that a training run reads in parallel.
@@ -76,3 +81,34 @@ def byte_level_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
     """Encode all documents with a many-language vocabulary, decode the ids, and digest both."""
     ranks = byte_bpe.read_ranks()
     return byte_bpe.digests(byte_bpe.encode_documents(spark, _table(spark, source_dir, "documents"), ranks), ranks)
+
+
+def aligned_tokens(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where two tokenizers cut every document alike, how common its overlapping tokens are, and a digest of the groups."""
+    digest = lambda groups: hashlib.sha256(groups.encode()).hexdigest()
+    aligned = token_alignment.align_documents(spark, _table(spark, source_dir, "documents"), write=digest)
+    return aligned.withColumnRenamed("groups", "groups_sha256")
+
+
+def vectors_by_code(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one by binary codes, with exact inner products."""
+    vectors = usable_vectors(_table(spark, source_dir, "embeddings"), "vec_id", "embedding")
+    return hamming_search.nearest(spark, vectors.where(F.col("id") % 20 == 0), vectors, 20)
+
+
+def whitened_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Eight whitened components of every vector in steps of 1/1024, with its exact deviation from the mean."""
+    vectors = usable_vectors(_table(spark, source_dir, "embeddings"), "vec_id", "embedding")
+    steps = vectors.select("id", F.transform("vector", lambda c: F.floor(c * 1024).cast("double") + 100000).alias("vector"))
+    found = whitening.fit(steps, components=8)
+    away = F.transform("vector", lambda x, i: x.cast("long") * found.rows - F.get(F.lit(found.sums.astype("int64").tolist()), i))
+    deviation = F.aggregate(away, F.lit(0).cast("long"), lambda total, x: total + x * x)
+    explained = F.get(F.lit((found.variances / found.total_variance).tolist()), F.col("pos")) if found.rows and len(found.variances) else F.lit(0.0)
+    return (
+        found.transform(steps.select("id", "vector", deviation.alias("deviation")))
+        .select("id", "deviation", F.posexplode("whitened").alias("pos", "value"))
+        .select(
+            F.col("id").alias("vec_id"), (F.col("pos") + 1).alias("component"), F.lit(found.rows).cast("long").alias("n"), "deviation",
+            F.col("value").alias("whitened"), explained.alias("explained"), F.lit(whitening.identity_error(steps, found)).alias("identity_error"),
+        )
+    )
