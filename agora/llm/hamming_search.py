@@ -36,7 +36,7 @@ class Planes:
         sample = sample / np.linalg.norm(sample, axis=1, keepdims=True)
         self.centre = sample.mean(0)
         centred = sample - self.centre
-        axes = np.linalg.svd(centred, full_matrices=True)[2][: min(BITS, sample.shape[1])].T
+        axes = np.linalg.svd(centred.T @ centred)[0][:, :BITS]
         points, turns = centred @ axes, []
         for seed in range(-(-BITS // axes.shape[1])):
             turn = np.linalg.qr(np.random.default_rng(seed).normal(size=(axes.shape[1],) * 2))[0]
