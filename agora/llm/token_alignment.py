@@ -26,8 +26,8 @@ from agora.llm.tokens import TextEncoder, vocabulary_bytes
 
 #: Name of the second vocabulary in the tokenizer folder.
 PIECES = "piece_bpe_32k.model"
-#: Bytes of text that share a list of pairs, except where one text is longer.
-BLOCK_BYTES = 16 << 20
+#: Bytes of text aligned at once, and those that share a list of pairs; a longer text stands alone.
+SLICE_BYTES, BLOCK_BYTES = 1 << 20, 8 << 20
 ALIGNED = "block long, at int, pair long, links long, digest binary, n_a long, n_b long, n_groups long, n_links long, groups string, codes binary"
 MEASURES = "digest binary, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups string"
 #: What separates tokens within a group's half, the halves, and groups.
@@ -122,24 +122,27 @@ def _align(first: bytes, second: bytes, write: Callable[[str], str]):
 
     def finish(block: int, held: list[tuple]) -> Iterator[pa.RecordBatch]:
         pairs, codes = np.unique(np.concatenate([x.pairs for x, *_ in held]), return_inverse=True)
-        weights = np.concatenate([np.repeat(copies, np.diff(x.bounds)) for x, copies, *_ in held])
+        codes = codes.astype("<u4")
+        weights = np.concatenate([np.repeat(copies.astype(float), np.diff(x.bounds)) for x, copies, *_ in held])
         links = np.bincount(codes, weights, len(pairs)).astype(np.int64)
         yield rows(len(pairs), block=np.full(len(pairs), block), at=np.arange(len(pairs)), pair=pairs, links=links)
         start, press = 0, zstandard.ZstdCompressor(level=1).compress
         for x, _, digests, groups in held:
-            own = codes[start : (start := start + len(x.pairs))].astype("<u4")
+            own = codes[start : (start := start + len(x.pairs))]
             packed = [press(own[i:j].tobytes()) for i, j in zip(x.bounds[:-1].tolist(), x.bounds[1:].tolist())]
             yield rows(len(packed), block=np.full(len(packed), block), digest=digests, n_a=x.n_a, n_b=x.n_b, n_groups=x.n_groups, n_links=np.diff(x.bounds), groups=groups, codes=packed)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, block, held, size = Tokens.load(first, second), TaskContext.get().partitionId() << 32, [], 0
-        for batch in slices(batches, "text"):
+        for batch in slices(batches, "text", SLICE_BYTES):
             if held and size + batch.nbytes > BLOCK_BYTES:
                 yield from finish(block, held)
                 block, held, size = block + 1, [], 0
             size += batch.nbytes
             found = Alignment(tokens, batch["text"].to_pylist())
-            held.append((found, batch["copies"].to_numpy(), batch["digest"], [write(x) if n else "" for x, n in zip(found.groups(), found.n_a)]))
+            groups = [write(x) if n else "" for x, n in zip(found.groups(), found.n_a)]
+            del found.entries  # as large as all the rest
+            held.append((found, batch["copies"].to_numpy(), batch["digest"], groups))
         if held:
             yield from finish(block, held)
 
