@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.llm.scratch import stored
+from agora.llm.scratch import free_name, stored
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -85,19 +85,20 @@ def drop_repeated_lines(
 
     repeated = runs.merged().where(F.col("docs") >= min_docs)
     found, goes = keyed.join(repeated, KEY), F.col("doc") < F.col("owner")
+    at_doc, at_text, gone, owns = (free_name(docs, name) for name in ("doc", "text_hash", "dropped", "owns"))
+    by_text = found.groupBy(F.col("doc").alias(at_doc), F.col("text_hash").alias(at_text))
+    dropped = by_text.agg(F.collect_set(F.when(goes, F.col("at"))).alias(gone), F.max(~goes).alias(owns))
     if last_copy is None:
-        dropped = found.where(goes).groupBy("doc", "text_hash").agg(F.collect_set("at").alias("dropped"))
-    else:
-        dropped = found.groupBy("doc", "text_hash").agg(F.collect_set(F.when(goes, F.col("at"))).alias("dropped"), F.max(~goes).alias("owns"))
+        dropped = dropped.where(F.size(gone) > 0)
     dropped = dropped.hint("shuffle_hash")
 
     split = F.split(text, "\n")
-    kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains("dropped", i)), "\n")
+    kept = F.array_join(F.filter(split, lambda _, i: ~F.array_contains(gone, i)), "\n")
     others = [c for c in docs.columns if c not in ("n_lines", "n_dropped", last_copy)]
-    joined = docs.select(*others, doc.alias("doc"), F.xxhash64(text).alias("text_hash")).join(dropped, ["doc", "text_hash"], "left")
+    joined = docs.select(*others, doc.alias(at_doc), F.xxhash64(text).alias(at_text)).join(dropped, [at_doc, at_text], "left")
     return joined.select(
-        *[F.when(F.col("dropped").isNull(), text).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in others],
+        *[F.when(F.col(gone).isNull(), text).otherwise(kept).alias("text") if c == "text" else F.col(c) for c in others],
         F.size(split).cast("long").alias("n_lines"),
-        F.coalesce(F.array_size("dropped"), F.lit(0)).cast("long").alias("n_dropped"),
-        *([] if last_copy is None else [F.coalesce("owns", F.lit(False)).alias(last_copy)]),
+        F.coalesce(F.array_size(gone), F.lit(0)).cast("long").alias("n_dropped"),
+        *([] if last_copy is None else [F.coalesce(owns, F.lit(False)).alias(last_copy)]),
     )

@@ -26,3 +26,11 @@ def stored_in_buckets(spark: SparkSession, df: DataFrame, purpose: str, column:
     table = spark.table(name)
     spark.sql(f"DROP TABLE {name}")
     return table
+
+
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column of ``df`` is called so."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

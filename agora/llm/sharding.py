@@ -42,5 +42,6 @@ def place(spark: SparkSession, rows: DataFrame, key: Column, shards: list[str],
     whatever the size of the data, so it is broadcast.
     """
     table = spark.createDataFrame([(slot, shards[i]) for slot, i in enumerate(lookup_table(shards, slots))], "shard_slot int, shard string")
-    keyed = rows.drop("shard").withColumn("shard_slot", F.pmod(F.xxhash64(key), F.lit(slots)).cast("int"))
+    others = [c for c in rows.columns if c.lower() not in ("shard", "shard_slot")]
+    keyed = rows.select(*others, F.pmod(F.xxhash64(key), F.lit(slots)).cast("int").alias("shard_slot"))
     return keyed.join(F.broadcast(table), "shard_slot").select(*keyed.columns, "shard")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from agora.llm.batches import SpanHashes, byte_view, separator_table, slices, word_spans
+from agora.llm.scratch import free_name
 
 #: Words in a window, and from one window's start to the next.
 WINDOW, STEP = 32, 24
@@ -214,7 +215,7 @@ def train(texts: list[str], labels: list[int], rounds: int = 5, batch: int = 256
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}
     clean = np.flatnonzero(~toxic[windows.text])
     if not len(clean) or not toxic[windows.text].any():
-        network.weights["bias"][:] = 4 if toxic.any() and not len(clean) else -4
+        network.weights["bias"][:] = -4  # nothing to tell apart: every text scores 0.02
         network.weights["out"][:] = 0
         return network
     done = 0
@@ -245,10 +246,11 @@ def held_out(doc_id: Column) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
 
 
-def fit(docs: DataFrame, labels: DataFrame, most: int = 1000) -> ToxicityNetwork:
+def fit(docs: DataFrame, labels: DataFrame, most: int = 2000) -> ToxicityNetwork:
     """Train on labelled documents outside the held-out quarter: at most ``most`` toxic and twice as many clean ones.
 
-    The sample is drawn by a hash of the id. Only its ids are looked up among the documents.
+    The sample is drawn by a hash of the id. Only its ids are looked up among the documents. If
+    it lacks toxic or clean texts, the network has nothing to learn from and gives all texts one low score.
     """
     known = labels.where(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id"))).select("doc_id", "toxic")
     by_hash = lambda toxic, n: known.where((F.col("toxic") > 0) == toxic).orderBy(F.xxhash64("doc_id"), "doc_id").limit(n)
@@ -261,20 +263,21 @@ def fit(docs: DataFrame, labels: DataFrame, most: int = 1000) -> ToxicityNetwork
         yield pa.RecordBatch.from_arrays([pa.array(list(weights)), pa.array([w.tobytes() for w in weights.values()])], ["name", "weights"])
 
     # The sample has a fixed bound, so one task can hold it; only the weights reach the driver.
-    network = ToxicityNetwork()
+    network = train([], [])
     for row in rows.repartition(1).mapInArrow(learn, "name string, weights binary").collect():
         network.weights[row.name] = np.frombuffer(row.weights, np.float32).reshape(network.weights[row.name].shape)
     return network
 
 
-def score_documents(docs: DataFrame, network: ToxicityNetwork, keep: tuple[str, ...] | list[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` of every row of ``docs`` and its ``score``, from 0 to 1; a text without words scores 0."""
+def score_documents(docs: DataFrame, network: ToxicityNetwork, keep: tuple[str, ...] | list[str] = ("doc_id",), name: str = "score") -> DataFrame:
+    """The columns ``keep`` of every row of ``docs`` and, as ``name``, its score from 0 to 1; a text without words scores 0."""
+    text = free_name(docs, "scored_text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "scored text"):
-            windows, scores = Windows(batch["scored text"]), np.zeros(batch.num_rows)
+        for batch in slices(batches, text):
+            windows, scores = Windows(batch[text]), np.zeros(batch.num_rows)
             np.maximum.at(scores, windows.text, network.scores(windows))
-            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*keep, "score"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(scores)], [*keep, name])
 
-    rows = docs.select(*keep, F.col("text").alias("scored text"))
-    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField("score", DoubleType())]))
+    rows = docs.select(*keep, F.col("text").alias(text))
+    return rows.mapInArrow(run, StructType([*rows.schema.fields[:-1], StructField(name, DoubleType())]))

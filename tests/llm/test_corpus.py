@@ -241,3 +241,39 @@ def test_empty_tables(spark, docs):
         shingle_join.similar_documents(spark, none), byte_bpe.encode_documents(spark, none, byte_bpe.read_ranks()),
     ):
         assert result.count() == 0
+
+
+def test_a_large_family_of_near_copies_is_joined_by_few_links(spark, monkeypatch):
+    """Small searches make one family large, so that copies of its first text are joined without comparing them."""
+    monkeypatch.setattr(shingle_join, "SEARCH_SHINGLES", 20000)
+    draw, links = random.Random(8), []
+    base = [f"w{i}" for i in range(150)]
+    rows = []
+    for i in range(1200):
+        own = list(base)
+        own[draw.randrange(150)] = f"own{i}"
+        rows.append((i, " ".join(own if i % 40 else [*own[:70], *(f"other{i}x{j}" for j in range(60))])))
+    components = shingle_join.connected_components
+    monkeypatch.setattr(shingle_join, "connected_components", lambda spark, edges: links.append(edges.count()) or components(spark, edges))
+    found = {r.doc_id: r.component_id for r in shingle_join.similar_documents(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert links[-1] < 4000
+    sets = [{tuple(w[j : j + 5]) for j in range(len(w) - 4)} for w in (text.split() for _, text in rows)]
+    group = list(range(len(rows)))
+    for i in range(len(rows)):
+        for j in range(i):
+            if group[i] != group[j] and len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                least, most = sorted((group[i], group[j]))
+                group = [least if g == most else g for g in group]
+    assert found == dict(enumerate(group))
+
+
+def test_unrelated_sets_share_no_rare_shingle():
+    draw = np.random.default_rng(5)
+    sizes = draw.integers(7, 41, 20000)
+    hashes = draw.integers(1 << 63, size=sizes.sum()).astype(np.uint64)
+    assert not len(shingle_join.rarest(hashes, sizes, np.ones(len(hashes), np.uint8), shingle_join.Fraction(4, 5)))
+
+
+def test_shard_by_a_column_named_shard(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "shard string, shard_slot int")
+    assert sharding.place(spark, rows, F.col("shard"), ["x", "y"]).count() == 3
