@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from agora.operators.scalars import side_by_side
 from agora.plans import (
-    dashboards, facts, fingerprint, history, incremental, load, marts, measures, quality, reconcile, reports, sellers,
-    temporal, warehouse_build,
+    dashboards, facts, fingerprint, history, incremental, load, marts, measures, quality, raw_audit, reconcile, reports,
+    restatement, sellers, temporal, warehouse_build,
 )
 from agora.plans.load import LOOKBACK, RawStore
 from agora.plans.schedule import RunSchedule
@@ -573,56 +573,73 @@ def source_conform(spark, source_dir) -> DataFrame:
 
 # ---- reconciliation ---------------------------------------------------------------------
 
-def _diffs(spark, source_dir):
-    s = _src(spark, source_dir)
-    raws = _replayed_raw(s, materialize=True)
-    return s, raws, reconcile.compare_all(s.change_logs, raws, LAST_CUTOFF)
+def _stored_differences(spark, source_dir, purpose: str) -> DataFrame:
+    store, s = _loaded_store(spark, source_dir, purpose)
+    return raw_audit.all_differences(store, s.change_logs, LAST_CUTOFF)
 
 
 def reconcile_missing(spark, source_dir) -> DataFrame:
-    return reconcile.reconcile_missing(_diffs(spark, source_dir)[2])
+    return reconcile.reconcile_missing(_stored_differences(spark, source_dir, "raw-missing"))
 
 
 def reconcile_stale(spark, source_dir) -> DataFrame:
-    return reconcile.reconcile_stale(_diffs(spark, source_dir)[2])
+    return reconcile.reconcile_stale(_stored_differences(spark, source_dir, "raw-stale"))
 
 
 def reconcile_phantom(spark, source_dir) -> DataFrame:
-    return reconcile.reconcile_phantom(_diffs(spark, source_dir)[2])
-
-
-def _source_totals(s: SourceSet, raws) -> DataFrame:
-    w = LAST_CUTOFF
-    return reconcile.reconcile_source_totals(
-        reconcile.source_state_at(s.log("order_items"), ORDER_ITEMS.key, w), raws["order_items"],
-        reconcile.source_state_at(s.log("order_payments"), CHANGE_LOGS["order_payments"].key, w), raws["order_payments"], w,
-    )
+    return reconcile.reconcile_phantom(_stored_differences(spark, source_dir, "raw-phantom"))
 
 
 def reconcile_source_totals(spark, source_dir) -> DataFrame:
-    s = _src(spark, source_dir)
-    return _source_totals(s, _replayed_raw(s))
+    store, s = _loaded_store(spark, source_dir, "raw-totals")
+    return raw_audit.source_totals(store, s.change_logs, LAST_CUTOFF)
 
 
-def _raw_warehouse(s: SourceSet, raws) -> Warehouse:
-    current = dict(raws)
-    current["category_translation"] = s.log("category_translation")
-    return Warehouse(s.spark, current, customers_log=s.log("customers"))
+def _mart_totals(s: SourceSet, raws: dict[str, DataFrame]) -> DataFrame:
+    current = {**raws, "category_translation": s.log("category_translation")}
+    wh = Warehouse(s.spark, current, customers_log=s.log("customers"))
+    facts_read = {"fct_orders": wh.orders("items", "payments"), "fct_order_items": wh.fct_order_items, "fct_reviews": wh.fct_reviews}
+    return reconcile.reconcile_mart_totals(raws, facts_read)
 
 
 def reconcile_mart_totals(spark, source_dir) -> DataFrame:
     s = _src(spark, source_dir)
-    raws = _replayed_raw(s, materialize=True)
-    return reconcile.reconcile_mart_totals(raws, _raw_warehouse(s, raws).models())
+    return _mart_totals(s, _replayed_raw(s, materialize=True))
 
 
 def reconcile_report(spark, source_dir) -> DataFrame:
-    s, raws, diffs = _diffs(spark, source_dir)
-    report = reconcile.reconcile_report(
-        diffs, _source_totals(s, raws), reconcile.reconcile_mart_totals(raws, _raw_warehouse(s, raws).models()),
-        list(CHANGE_LOGS),
+    """Audit of freshly loaded raw tables and of the facts built from them, appended to a history of reports."""
+    store, s = _loaded_store(spark, source_dir, "raw-report")
+    totals = _mart_totals(s, {name: store.raw(name) for name in CHANGE_LOGS})
+    return raw_audit.audit(store, s.change_logs, LAST_CUTOFF, f"{store.root}/_reconcile_runs", totals)
+
+
+def raw_compaction_equivalence(spark, source_dir, compact_after: datetime = datetime(2018, 1, 1)) -> DataFrame:
+    """Daily loads with one compaction on the way: the raw tables read from its snapshot and
+    the later batches against those read from every batch."""
+    s = _src(spark, source_dir)
+    store = RawStore(spark, work_dir(spark, "raw-compacted"))
+    first = store.load(s.change_logs, RunSchedule.daily(DAILY_RUNS.first, compact_after), LOOKBACK)
+    snapshot = store.rewrite()
+    later = store.load(s.change_logs, RunSchedule.daily(compact_after + timedelta(days=1), DAILY_RUNS.last), LOOKBACK)
+    applied = store.run_log().filter(F.col("batch") == later.batch_id).select(F.explode("applied").alias("table_name", "n"))
+    applied = applied.groupBy("table_name").agg(F.sum("n").cast("long").alias("later_applied"))
+    out = None
+    for name in CHANGE_LOGS:
+        now, every = store.raw(name), store.raw(name, [first.batch_id, later.batch_id])
+        row = side_by_side(
+            store.raw(name, [snapshot]).agg(F.count(F.lit(1)).alias("snapshot_rows")), now.agg(F.count(F.lit(1)).alias("raw_rows")),
+            fingerprint.differing_rows(now, every).agg(F.count(F.lit(1)).alias("mismatches")),
+        ).withColumn("table_name", F.lit(name))
+        out = row if out is None else out.unionByName(row)
+    return out.join(applied, "table_name", "left").select(
+        "table_name", "snapshot_rows", F.coalesce("later_applied", F.lit(0)).alias("later_applied"), "raw_rows", "mismatches"
     )
-    return report
+
+
+def revenue_restatement(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    return restatement.revenue_restatement(s.log("order_headers"), s.log("order_items"))
 
 
 # ---- build, export, compare -------------------------------------------------------------
@@ -690,7 +707,7 @@ def _incremental_build(spark, s: SourceSet, batches: list[RunSchedule]):
         new_history = history.replay_snapshots(logs["customers"], RunSchedule.daily(DAILY_RUNS.first, sched.last))
         new_history = new_history.checkpoint()
         people = incremental.changed_people(old_history, new_history)
-        facts_store.apply(incremental.recompute(raws, delta, new_history, people))
+        facts_store.apply(incremental.recompute(raws, delta, new_history, people, facts_store.current("fct_orders")))
         old_history = new_history
     return store, facts_store, old_history
 

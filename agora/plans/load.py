@@ -22,6 +22,7 @@ watermark cannot disagree.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -233,6 +234,9 @@ class LoadResult:
     watermark_to: datetime
 
 
+SNAPSHOT_SCHEMA = "batch string, replaces array<string>, written_at timestamp_ntz"
+
+
 class RawStore:
     """Raw tables and the run log under one root folder (see the module docstring)."""
 
@@ -264,7 +268,38 @@ class RawStore:
         )
 
     def committed_batches(self) -> list[str]:
-        return [r["batch"] for r in self.run_log().select("batch").distinct().collect()]
+        """Batches that make up the raw tables: committed loads and snapshots that no later snapshot replaces."""
+        snapshots = self.snapshots().select("batch", "replaces").collect()
+        found = {r["batch"] for r in self.run_log().select("batch").distinct().collect()} | {r["batch"] for r in snapshots}
+        return sorted(found.difference(*(r["replaces"] for r in snapshots)))
+
+    def snapshots(self) -> DataFrame:
+        """Written snapshots, each with the batches it replaces."""
+        try:
+            return self.spark.read.schema(SNAPSHOT_SCHEMA).parquet(f"{self.root}/_snapshots")
+        except AnalysisException:
+            return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
+
+    def rewrite(self, edit: Callable[[str, DataFrame], DataFrame] | None = None, fail_after: str | None = None) -> str:
+        """Store the newest version of every key as one snapshot batch, read instead of all batches so far.
+
+        Without ``edit`` this compacts the tables and changes none of their rows. With it, the
+        rows that ``edit(table_name, rows)`` returns take their place, for corrections and
+        erasures. Readers see the snapshot only when all tables are written; a failed attempt
+        leaves files that nobody reads. The run log and the watermark stay. ``fail_after``
+        stops after a table, as in ``load``. Returns the snapshot's batch id.
+        """
+        batches, batch_id = self.committed_batches(), f"snapshot-{uuid.uuid4().hex[:16]}"
+        for name in CHANGE_LOGS:
+            rows = self.raw(name, batches)
+            rows = rows if edit is None else edit(name, rows)
+            rows.withColumn("run_no", F.lit(None).cast("int")).write.mode("errorifexists").parquet(f"{self._table_dir(name)}/batch={batch_id}")
+            if fail_after == name:
+                raise LoadFailed(f"stopped after writing {name}")
+        written_at = datetime.now(timezone.utc).replace(tzinfo=None)
+        row = self.spark.createDataFrame([(batch_id, batches, written_at)], SNAPSHOT_SCHEMA)
+        row.coalesce(1).write.mode("append").parquet(f"{self.root}/_snapshots")
+        return batch_id
 
     def watermark(self) -> datetime | None:
         row = self.run_log().agg(F.max("watermark_to").alias("w")).first()

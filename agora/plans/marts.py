@@ -33,9 +33,10 @@ def mart_seller_monthly(
 
     Two-level aggregation: first per (seller, month, order), then per (seller, month), so
     distinct orders need no distinct aggregate and an order with two sellers counts for
-    each. The score is the mean over orders of each order's mean survey score.
+    each. The score is the mean over orders of each order's mean survey score. Orders without
+    a purchase date belong to no month.
     """
-    orders = fct_orders.filter(is_valid_order()).select(
+    orders = fct_orders.filter(is_valid_order() & F.col("purchase_date_key").isNotNull()).select(
         "order_id", purchase_month(fct_orders).alias("month"), "is_delivered", "is_late"
     )
     sellers = dim_seller.select(
@@ -55,7 +56,8 @@ def mart_seller_monthly(
         F.sum("revenue").cast(SUM).alias("revenue"),
         F.count(F.when(F.col("is_delivered"), 1)).alias("delivered_orders"),
         F.count(F.when(F.col("is_delivered") & F.col("is_late"), 1)).alias("late_orders"),
-        F.round(F.try_divide(F.sum("order_score"), score_n), 2).cast(DecimalType(10, 2)).alias("avg_review_score"),
+        # Means of orders are cut at 12 places: without a first rounding, an exact half could fall below itself.
+        F.round(F.round(F.try_divide(F.sum("order_score"), score_n), 9), 2).cast(DecimalType(10, 2)).alias("avg_review_score"),
     )
     return out.select(*MART_SELLER_MONTHLY_COLUMNS)
 
@@ -63,11 +65,11 @@ def mart_seller_monthly(
 def mart_customer_cohorts(fct_orders: DataFrame) -> DataFrame:
     """Cohort = month of a person's first valid order; active people per month offset.
 
-    Offsets with nobody active have no row. Work per person happens on the distinct
+    Offsets with nobody active have no row; orders without a purchase date count nowhere. Work per person happens on the distinct
     (person, month) table, at most one row per active month of a person.
     """
     active = (
-        fct_orders.filter(is_valid_order() & F.col("customer_unique_id").isNotNull())
+        fct_orders.filter(is_valid_order() & F.col("customer_unique_id").isNotNull() & F.col("purchase_date_key").isNotNull())
         .select("customer_unique_id", purchase_month(fct_orders).alias("active_month"))
         .distinct()
     )
@@ -89,7 +91,7 @@ def mart_customer_cohorts(fct_orders: DataFrame) -> DataFrame:
 
 #: Monthly acquisition cohorts (``cohorts``) over the order fact's common table expressions.
 COHORTS_SQL = ORDER_FACT_SQL + """,
-active AS (SELECT DISTINCT customer_unique_id, month FROM fo WHERE is_valid AND customer_unique_id IS NOT NULL),
+active AS (SELECT DISTINCT customer_unique_id, month FROM fo WHERE is_valid AND customer_unique_id IS NOT NULL AND month IS NOT NULL),
 firsts AS (SELECT customer_unique_id, min(month) AS cohort_month FROM active GROUP BY customer_unique_id),
 cells AS (SELECT f.cohort_month, ((year(a.month) - year(f.cohort_month)) * 12 + month(a.month) - month(f.cohort_month))::INTEGER
                  AS months_since_first, count(*) AS active_customers

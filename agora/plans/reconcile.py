@@ -90,30 +90,34 @@ def reconcile_source_totals(source_items, raw_items, source_payments, raw_paymen
 
 
 def reconcile_mart_totals(raws: dict[str, DataFrame], models: dict[str, DataFrame]) -> DataFrame:
-    """Raw against built facts: counts, revenue, payments, and items against orders."""
-    def count_of(df):
-        return df.agg(F.count(F.lit(1)).cast(VALUE).alias("v"))
-
-    fo, fi, fr = models["fct_orders"], models["fct_order_items"], models["fct_reviews"]
+    """Raw against built facts: counts, revenue, payments, and items against orders.
+
+    Each table is aggregated once, whatever the number of checks that read it.
+    """
+    count = lambda name: F.count(F.lit(1)).cast(VALUE).alias(name)
+    total = lambda c, name: _zero_sum(c).alias(name)
+    sums = side_by_side(
+        raws["order_headers"].agg(count("raw_orders")),
+        raws["order_items"].agg(count("raw_items"), total(F.col("price") + F.col("freight_value"), "raw_revenue")),
+        raws["order_payments"].agg(total("payment_value", "raw_payments")),
+        raws["order_reviews"].agg(count("raw_reviews")),
+        models["fct_orders"].agg(count("orders"), total("gross_revenue", "revenue"), total("payment_value", "payments")),
+        models["fct_order_items"].agg(count("items"), total("item_revenue", "item_revenue")),
+        models["fct_reviews"].agg(count("reviews")),
+    )
+    checks = [
+        ("orders", "raw_orders", "orders"), ("items", "raw_items", "items"), ("reviews", "raw_reviews", "reviews"),
+        ("revenue", "raw_revenue", "revenue"), ("payments", "raw_payments", "payments"), ("item_vs_order_revenue", "item_revenue", "revenue"),
+    ]
     rows = [
-        _check_row("orders", count_of(raws["order_headers"]), count_of(fo)),
-        _check_row("items", count_of(raws["order_items"]), count_of(fi)),
-        _check_row("reviews", count_of(raws["order_reviews"]), count_of(fr)),
-        _check_row("revenue", raws["order_items"].agg(_zero_sum(F.col("price") + F.col("freight_value")).alias("v")),
-                   fo.agg(_zero_sum("gross_revenue").alias("v"))),
-        _check_row("payments", raws["order_payments"].agg(_zero_sum("payment_value").alias("v")),
-                   fo.agg(_zero_sum("payment_value").alias("v"))),
-        _check_row("item_vs_order_revenue", fi.agg(_zero_sum("item_revenue").alias("v")),
-                   fo.agg(_zero_sum("gross_revenue").alias("v"))),
+        F.struct(F.lit(name).alias("check_name"), F.col(s).alias("source_value"), F.col(t).alias("target_value"), (F.col(s) == F.col(t)).alias("ok"))
+        for name, s, t in checks
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    return sums.select(F.inline(F.array(*rows)))
 
 
-def reconcile_report(diffs: DataFrame, source_totals: DataFrame, mart_totals: DataFrame, tables) -> DataFrame:
-    """Missing, stale and phantom counts per table, source and mart totals, and ``overall``."""
+def reconcile_report(diffs: DataFrame, source_totals: DataFrame, mart_totals: DataFrame | None, tables) -> DataFrame:
+    """Missing, stale and phantom counts per table, source totals, mart totals if given, and ``overall``."""
     spark = diffs.sparkSession
     grid = spark.createDataFrame(
         [(t, k, f"{t}.{k}", i * 3 + j) for i, t in enumerate(tables) for j, k in enumerate(("missing", "stale", "phantom"))],
@@ -123,7 +127,9 @@ def reconcile_report(diffs: DataFrame, source_totals: DataFrame, mart_totals: Da
     per_key = grid.join(counts, ["table_name", "kind"], "left").select(
         "check_name", F.coalesce("_n", F.lit(0)).cast(VALUE).alias("source_value"), F.lit(0).cast(VALUE).alias("target_value"),
     ).withColumn("ok", F.col("source_value") == F.col("target_value"))
-    body = per_key.unionByName(source_totals).unionByName(mart_totals)
+    body = per_key.unionByName(source_totals)
+    if mart_totals is not None:
+        body = body.unionByName(mart_totals)
     overall = body.agg(F.min(F.col("ok").cast("int")).alias("_ok")).select(
         F.lit("overall").alias("check_name"), F.lit(None).cast(VALUE).alias("source_value"),
         F.lit(None).cast(VALUE).alias("target_value"), (F.col("_ok") == 1).alias("ok"),
