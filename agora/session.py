@@ -29,12 +29,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor can reach. Only when it is
-    unset (a local session in a test) does the library create a private folder and
+    unset in a local session, as in a test, does the library create a private folder and
     register it as the checkpoint directory.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
     if not root:
         root = tempfile.mkdtemp(prefix="agora-checkpoint-")
         spark.conf.set("spark.checkpoint.dir", root)

@@ -129,3 +129,16 @@ def test_both_people_of_a_moved_order_are_recomputed(spark):
     stored = rows(("moved", "p"), ("of_p", "p"), ("of_q", "q"), ("other", "r"))
     nobody = rows().select("customer_unique_id")
     assert {r.order_id for r in incremental.touched_orders(raw, delta, nobody, stored).collect()} == {"moved", "of_p", "of_q"}
+
+
+def test_facts_go_on_in_a_new_session_and_hide_a_stopped_update(spark, tmp_path):
+    payments = lambda *rows: spark.createDataFrame(list(rows), "order_id string, payment_sequential int, payment_value int")
+    reviews = spark.createDataFrame([("r", "a", 5)], "review_id string, order_id string, score int")
+    incremental.FactStore(spark, str(tmp_path)).apply({"fct_payments": payments(("a", 1, 10), ("b", 1, 20)), "fct_reviews": reviews})
+    store = incremental.FactStore(spark, str(tmp_path))
+    store.apply({"fct_payments": payments(("a", 1, 11))})
+    stops = reviews.withColumn("score", F.expr("CASE WHEN score = 5 THEN raise_error('stopped') ELSE score END").cast("int"))
+    with pytest.raises(Exception, match="stopped"):
+        store.apply({"fct_payments": payments(("b", 1, 98)), "fct_reviews": stops})
+    assert store.version == 2
+    assert sorted(tuple(r) for r in store.current("fct_payments").collect()) == [("a", 1, 11), ("b", 1, 20)]
