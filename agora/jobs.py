@@ -15,17 +15,19 @@ from pyspark.sql import functions as F
 
 from agora.operators.scalars import side_by_side
 from agora.plans import (
-    dashboards, facts, fingerprint, history, incremental, load, marts, measures, quality, raw_audit, reconcile, reports,
+    change_log, dashboards, facts, fingerprint, history, incremental, load, marts, measures, quality, raw_audit, reconcile, reports,
     restatement, sellers, temporal, warehouse_build,
 )
+from agora.plans.history_store import HistoryStore
 from agora.plans.load import LOOKBACK, RawStore
 from agora.plans.schedule import RunSchedule
+from agora.plans.scheduled_refresh import Refresh
 from agora.plans import fulfilment
 from agora.plans.warehouse import DAILY_RUNS, Warehouse
 from agora.schemas import CHANGE_LOGS, ORDER_HEADERS, ORDER_ITEMS, TABLES
 from agora.session import checkpoint_root, work_dir
 from agora.sources import conform, csv_io, sample
-from agora.sources.changelog import SourceSet
+from agora.sources.changelog import SourceSet, table_path
 from agora.streaming import refresh, upsert
 
 #: Last daily cutoff, the watermark that reconciliation compares against.
@@ -179,7 +181,12 @@ def stg_sellers(spark, source_dir) -> DataFrame:
 
 
 def scd2_snapshot(spark, source_dir) -> DataFrame:
-    return _wh(spark, source_dir).history
+    """The stored address history: earlier daily runs filled in at once, the last one run on top."""
+    customers = _src(spark, source_dir).log("customers")
+    store = HistoryStore(spark, work_dir(spark, "history"))
+    store.backfill(customers, RunSchedule.daily(DAILY_RUNS.first, LAST_CUTOFF - timedelta(days=1)))
+    store.snapshot(customers, LAST_CUTOFF)
+    return store.current()
 
 
 def dim_customer(spark, source_dir) -> DataFrame:
@@ -353,14 +360,6 @@ def _current_tables(s: SourceSet) -> dict[str, DataFrame]:
     return {n: s.current(n) for n in ("order_headers", "order_items", "order_payments", "order_reviews", "products", "sellers")}
 
 
-def _staged_tables(wh: Warehouse) -> dict[str, DataFrame]:
-    """Current rows of the checked tables, taken from the (persisted) staging views."""
-    return {
-        "order_headers": wh.stg_orders, "order_items": wh.stg_order_items, "order_payments": wh.stg_payments,
-        "order_reviews": wh.stg_reviews, "products": wh.current["products"], "sellers": wh.current["sellers"],
-    }
-
-
 def check_not_null(spark, source_dir) -> DataFrame:
     return quality.check_not_null(_check_models(_wh(spark, source_dir)))
 
@@ -431,7 +430,7 @@ def check_score_iff_answered(spark, source_dir) -> DataFrame:
 def quality_gate(spark, source_dir) -> DataFrame:
     """The whole suite over models persisted once for all checks."""
     wh = _wh(spark, source_dir, persist=True)
-    return quality.quality_gate(_check_models(wh), _staged_tables(wh))
+    return quality.quality_gate(_check_models(wh), warehouse_build.checked_tables(wh))
 
 
 
@@ -642,6 +641,16 @@ def revenue_restatement(spark, source_dir) -> DataFrame:
     return restatement.revenue_restatement(s.log("order_headers"), s.log("order_items"))
 
 
+def change_log_rebuild(spark, source_dir) -> DataFrame:
+    """Write change logs rebuilt from final rows, laid out as a source folder; returns that of the orders."""
+    s, out = _src(spark, source_dir), work_dir(spark, "rebuilt-logs")
+    logs = change_log.rebuild({name: s.current(name) for name in CHANGE_LOGS}, s.log("customers"))
+    for name, rows in {**logs, "category_translation": s.log("category_translation")}.items():
+        rows.write.parquet(table_path(out, name))
+    orders = SourceSet(spark, out).log("order_headers").withColumnRenamed("updated_at", "changed_at")
+    return orders.select("order_id", "changed_at", *ORDER_HEADERS.column_names[1:])
+
+
 # ---- build, export, compare -------------------------------------------------------------
 
 def star_schema_build(spark, source_dir) -> DataFrame:
@@ -650,13 +659,31 @@ def star_schema_build(spark, source_dir) -> DataFrame:
     s = _src(spark, source_dir)
     wh = Warehouse.from_sources(s, persist=("stg_orders", "stg_order_items", "stg_payments", "stg_reviews"))
     build = warehouse_build.write_models(wh, work_dir(spark, "star"))
-    gate = warehouse_build.gate_written(build, wh, _staged_tables(wh))
+    gate = warehouse_build.gate_written(build, wh, warehouse_build.checked_tables(wh))
     warehouse_build.mark_usable(build, gate)
     counts = warehouse_build.row_counts(build)
     wh.release()
     return counts
 
 
+def resumable_refresh(spark, source_dir, cutoffs=(datetime(2018, 6, 1), datetime(2018, 11, 10))) -> DataFrame:
+    """Two scheduled refreshes. The second stops between two facts and a new job goes on with it;
+    raises if readers saw the unfinished models."""
+    s, root = _src(spark, source_dir), work_dir(spark, "refresh")
+    job = Refresh(spark, root, s)
+    job.run(cutoffs[0])
+    seen = job.models()
+    try:
+        job.run(cutoffs[1], fail_after="fct_orders")
+    except warehouse_build.BuildStopped:
+        pass
+    job = Refresh(spark, root, s)
+    if job.models() != seen:
+        raise warehouse_build.BuildStopped("an unfinished build became visible")
+    job.run(cutoffs[1])
+    return job.report()
+
+
 def table_fingerprint(spark, source_dir) -> DataFrame:
     return fingerprint.fingerprints(_contract_models(_wh(spark, source_dir, persist=True)))
 

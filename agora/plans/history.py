@@ -70,34 +70,33 @@ def state_at_cutoff(customers_log: DataFrame, cutoff: datetime) -> DataFrame:
     return newest_per_key(visible, [PERSON], tiebreak=[F.col("committed_at").desc()])
 
 
-def snapshot_step(history: DataFrame, source_state: DataFrame) -> DataFrame:
-    """One snapshot run: new people open a version; a later address time closes and opens.
+def snapshot_changes(history: DataFrame, source_state: DataFrame) -> DataFrame:
+    """The history rows that one snapshot run writes: versions it closes and versions it opens.
 
-    ``source_state`` holds one row per person. A NULL, equal or older address time changes
-    nothing, even if the spelling of the address changed. Rerunning with the same state
-    returns the same history.
+    ``source_state`` holds one row per person; ``history`` has one open version for everyone in
+    it. A person seen first opens a version, and a later address time closes the open one and
+    opens the next. A NULL, equal or older address time gives no rows, even if the spelling of
+    the address changed.
     """
-    src = _clean_address(source_state).select(
-        PERSON, "zip_code_prefix", "city", "state", F.col("address_updated_at").alias("_new_from")
-    )
-    open_rows = history.filter(F.col("valid_to").isNull()).select(PERSON, F.col("valid_from").alias("_open_from"))
-    cand = src.join(open_rows, PERSON, "left")
-    has_history = history.select(PERSON).distinct().withColumn("_known", F.lit(True))
-    cand = cand.join(has_history, PERSON, "left")
-    new_people = cand.filter(F.col("_known").isNull())
-    moved = cand.filter(F.col("_known") & (F.col("_new_from") > F.col("_open_from")))
-    closing = moved.select(PERSON, F.col("_new_from").alias("_close_at"))
-    updated = history.join(closing, PERSON, "left").withColumn(
-        "valid_to",
-        F.when(F.col("valid_to").isNull() & F.col("_close_at").isNotNull(), F.col("_close_at")).otherwise(
-            F.col("valid_to")
-        ),
-    )
-    opened = new_people.unionByName(moved).select(
-        PERSON, "zip_code_prefix", "city", "state", F.col("_new_from").alias("valid_from"),
+    address = F.struct(
+        PERSON, "zip_code_prefix", "city", "state", F.col("address_updated_at").alias("valid_from"),
         F.lit(None).cast("timestamp_ntz").alias("valid_to"),
     )
-    return updated.select(*HISTORY_COLUMNS).unionByName(opened)
+    new = _clean_address(source_state).select(PERSON, address.alias("_new"))
+    still_open = history.filter(F.col("valid_to").isNull()).select(PERSON, F.struct(*HISTORY_COLUMNS).alias("_open"))
+    closed = F.col("_open").withField("valid_to", F.col("_new.valid_from"))
+    rows = F.when(F.col("_open").isNull(), F.array("_new")).when(
+        F.col("_new.valid_from") > F.col("_open.valid_from"), F.array(closed, F.col("_new"))
+    )
+    return new.join(still_open, PERSON, "left").select(F.inline(rows))
+
+
+def snapshot_step(history: DataFrame, source_state: DataFrame) -> DataFrame:
+    """The history after one snapshot run; the same state again returns the same history."""
+    changes = snapshot_changes(history, source_state)
+    same = (F.col("old.customer_unique_id") == F.col("new.customer_unique_id")) & F.col("old.valid_from").eqNullSafe(F.col("new.valid_from"))
+    kept = history.alias("old").join(changes.alias("new"), same, "left_anti")
+    return kept.select(*HISTORY_COLUMNS).unionByName(changes)
 
 
 def address_versions(customers_log: DataFrame) -> DataFrame:

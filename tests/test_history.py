@@ -8,6 +8,7 @@ import tempfile
 from pyspark.sql import functions as F
 
 from agora.plans import history
+from agora.plans.history_store import HistoryStore
 from agora.plans.schedule import RunSchedule
 from agora.schemas import CUSTOMERS
 from agora.sources.changelog import SourceSet
@@ -70,3 +71,18 @@ def test_snapshot_rerun_changes_nothing(spark, tiny_dir):
     h2 = history.snapshot_step(h1, state)
     assert h1.exceptAll(h2).count() == 0 and h2.exceptAll(h1).count() == 0
     assert h2.filter(F.col("valid_to").isNull()).count() == h2.select("customer_unique_id").distinct().count()
+
+
+def test_stored_history_goes_on_in_a_new_session_and_writes_only_moves(spark, tiny_dir, tmp_path):
+    log = SourceSet(spark, tiny_dir).log("customers")
+    schedule = RunSchedule(dt.datetime(2016, 10, 2), dt.timedelta(days=90), 9)
+    HistoryStore(spark, str(tmp_path)).backfill(log, RunSchedule(schedule.first, schedule.step, 6))
+    for run in (7, 8, 9, 9, 7):
+        new = HistoryStore(spark, str(tmp_path)).snapshot(log, schedule.cutoff(run))
+    assert not new  # an earlier run again changes nothing
+    stored, replayed = HistoryStore(spark, str(tmp_path)), history.replay_snapshots(log, schedule)
+    assert stored.cutoff == schedule.last
+    assert stored.current().exceptAll(replayed).count() == 0 and replayed.exceptAll(stored.current()).count() == 0
+    last = spark.read.parquet(f"{tmp_path}/address_history/v=4")
+    moved_or_new = replayed.filter(F.col("valid_from") > F.lit(schedule.cutoff(8) - dt.timedelta(days=5))).select("customer_unique_id").distinct()
+    assert last.join(moved_or_new, "customer_unique_id", "left_anti").count() == 0
