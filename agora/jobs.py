@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from agora.operators.scalars import side_by_side
 from agora.plans import (
-    change_log, dashboards, facts, fingerprint, history, incremental, load, marts, measures, quality, raw_audit, reconcile, reports,
+    change_log, dashboards, facts, fingerprint, history, incremental, load, mart_feed, marts, measures, quality, raw_audit, reconcile, reports,
     restatement, sellers, temporal, warehouse_build,
 )
 from agora.plans.history_store import HistoryStore
@@ -641,6 +641,13 @@ def revenue_restatement(spark, source_dir) -> DataFrame:
     return restatement.revenue_restatement(s.log("order_headers"), s.log("order_items"))
 
 
+def mart_change_feed(spark, source_dir) -> DataFrame:
+    """Rows of the seller mart that each daily load inserted, updated or deleted, as a stored table."""
+    out = work_dir(spark, "mart-feed")
+    mart_feed.seller_mart_feed(_src(spark, source_dir).change_logs, DAILY_RUNS).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def change_log_rebuild(spark, source_dir) -> DataFrame:
     """Write change logs rebuilt from final rows, laid out as a source folder; returns that of the orders."""
     s, out = _src(spark, source_dir), work_dir(spark, "rebuilt-logs")
