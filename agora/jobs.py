@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from agora.operators.scalars import side_by_side
 from agora.plans import (
     change_log, dashboards, facts, fingerprint, history, incremental, load, mart_feed, marts, measures, quality, raw_audit, reconcile, reports,
-    restatement, sellers, temporal, warehouse_build,
+    restatement, sellers, temporal, track_record, warehouse_build,
 )
 from agora.plans.history_store import HistoryStore
 from agora.plans.load import LOOKBACK, RawStore
@@ -817,3 +817,13 @@ def order_status_funnel(spark, source_dir) -> DataFrame:
 def seller_delivery_sla(spark, source_dir) -> DataFrame:
     s = _src(spark, source_dir)
     return fulfilment.seller_delivery_sla(s.current("order_items"), s.current("order_headers"))
+
+
+def daily_order_backlog(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    return track_record.daily_order_backlog(s.log("order_headers"), s.current("order_headers"), s.current("order_reviews"))
+
+
+def seller_record_at_purchase(spark, source_dir) -> DataFrame:
+    s = _src(spark, source_dir)
+    return track_record.seller_record_at_purchase(s.current("order_headers"), s.current("order_items"), s.current("order_reviews"))
