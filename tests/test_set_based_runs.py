@@ -15,3 +15,9 @@ def test_merges_share_one_load_and_equal_a_full_build(spark, tiny_dir):
     full = Warehouse(spark, store.raws(), history_table=history).fct_orders
     assert facts_store.version == 3
     assert fingerprint.differing_rows(facts_store.current("fct_orders"), full).count() == 0
+
+
+def test_differing_rows_counts_copies_on_either_side(spark):
+    rows = lambda *r: spark.createDataFrame([(x,) for x in r], "x string")
+    found = fingerprint.differing_rows(rows("a", "a", "a", None, "b"), rows("a", "b", "c", None, None))
+    assert sorted(str(r.x) for r in found.collect()) == ["None", "a", "a", "c"]
