@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from agora import jobs
 from agora.operators.versions import apply_changes, change_set, change_sets
 from agora.plans import fingerprint
+from agora.plans.schedule import RunSchedule
 from agora.plans.warehouse import DAILY_RUNS, Warehouse
 from agora.sources.changelog import SourceSet
 
@@ -43,3 +44,11 @@ def test_change_sets_of_all_windows_equal_those_of_each(spark):
     # The last set of a key counts, rows outside the windows don't, and keyless rows match nothing.
     old = spark.createDataFrame([("b", day(1), 8), ("d", day(1), 9)], log.schema)
     assert sorted(r.x for r in apply_changes(old, sets, KEY).collect()) == [3, 4, 6, 7, 9]
+
+
+def test_run_numbers_are_whole_number_arithmetic(spark):
+    schedule = RunSchedule.daily(dt.date(2016, 10, 2), dt.date(2018, 11, 10))
+    t = [schedule.first, schedule.first + dt.timedelta(microseconds=1), schedule.last, schedule.last + dt.timedelta(microseconds=1)]
+    rows = spark.createDataFrame([(x,) for x in t], "t timestamp_ntz").select(schedule.first_run_at_or_after(F.col("t")).alias("n"))
+    assert [r.n for r in rows.collect()] == [1, 2, schedule.count, schedule.count + 1]
+    assert "decimal" not in rows._jdf.queryExecution().toString().lower()
