@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 #: Bytes that separate words: blank and the five control characters tab to carriage return.
 SPACES = b" \t\n\x0b\x0c\r"
 #: Texts handled at once, in bytes; it bounds the working memory of a task.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _powers = np.ones(1, np.uint64), np.ones(1, np.uint64)

@@ -28,6 +28,8 @@ RUNS = (3, 4, 5)
 #: Words are runs of ASCII letters and digits and of all characters beyond ASCII.
 BETWEEN = separator_table(bytes(b for b in range(128) if not chr(b).isalnum()))
 WINDOWS_AT_ONCE, WORDS_AT_ONCE = 4096, 8192
+#: Bytes of training texts whose words are told apart together.
+LOT_BYTES = 4 << 20
 #: Texts that score at least this much count as toxic.
 THRESHOLD = 0.3
 
@@ -209,7 +211,7 @@ class ToxicityNetwork:
 def train(texts: list[str], labels: list[int], rounds: int = 5, batch: int = 256, steps: int = 40, seed: int = 7) -> ToxicityNetwork:
     """Fit a network by Adam; ``steps`` batches in each round, half of their windows from toxic texts."""
     network, random = ToxicityNetwork(seed), np.random.default_rng(seed)
-    lots = slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], "text")
+    lots = slices([pa.RecordBatch.from_arrays([pa.array(texts, pa.string())], ["text"])], "text", LOT_BYTES)
     windows = Windows.joined([Windows(lot["text"]) for lot in lots] or [Windows(pa.array([], pa.string()))])
     toxic = np.array(labels, bool)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in network.weights.items()}

@@ -10,6 +10,7 @@ import collections
 import hashlib
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -17,7 +18,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from agora.llm import byte_bpe, fingerprints, line_dedup, packing, sharding, shingle_join, token_counts, token_store, tokens, top_k, toxicity
+from agora import session
+from agora.llm import batches, byte_bpe, fingerprints, line_dedup, packing, sharding, shingle_join, token_counts, token_store, tokens, top_k, toxicity
 from agora.session import work_dir
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, start long, part int, key string, ids string, shard string"
@@ -277,3 +279,20 @@ def test_unrelated_sets_share_no_rare_shingle():
 def test_shard_by_a_column_named_shard(spark):
     rows = spark.createDataFrame([("a", 1), ("b", 2), (None, 3)], "shard string, shard_slot int")
     assert sharding.place(spark, rows, F.col("shard"), ["x", "y"]).count() == 3
+
+
+def test_working_memory_of_shingles_is_bounded():
+    texts = pa.RecordBatch.from_arrays([pa.array([f"some words of text {i} " * 100 for i in range(4000)])], ["text"])
+    tracemalloc.start()
+    for batch in batches.slices([texts], "text"):
+        batches.shingle_sets(batch["text"], 5)
+    _, most = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert most < 100 << 20
+
+
+def test_arrow_batches_of_long_texts_are_small(spark):
+    session.configure(spark)
+    sizes = lambda batches: (pa.RecordBatch.from_arrays([pa.array([b.nbytes])], ["size"]) for b in batches)
+    texts = spark.range(0, 8000, 1, 1).select(F.repeat(F.lit("x"), 4000).alias("text"))
+    assert max(r.size for r in texts.mapInArrow(sizes, "size long").collect()) < 10 << 20
