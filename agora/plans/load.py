@@ -235,6 +235,8 @@ class LoadResult:
     watermark_to: datetime
 
 
+#: Begin of the ids of batches that hold one row per key: snapshots, and loads of a single run.
+SNAPSHOT_PREFIX, SINGLE_PREFIX = "snapshot-", "single-"
 SNAPSHOT_SCHEMA = "batch string, replaces array<string>, written_at timestamp_ntz"
 
 
@@ -281,6 +283,11 @@ class RawStore:
         except AnalysisException:
             return self.spark.createDataFrame([], SNAPSHOT_SCHEMA)
 
+    def is_compact(self, batches: list[str] | None = None) -> bool:
+        """Whether the raw tables are one batch that holds one row per key."""
+        batches = self.committed_batches() if batches is None else batches
+        return len(batches) == 1 and batches[0].startswith((SNAPSHOT_PREFIX, SINGLE_PREFIX))
+
     def rewrite(self, edit: Callable[[str, DataFrame], DataFrame] | None = None, fail_after: str | None = None) -> str:
         """Store the newest version of every key as one snapshot batch, read instead of all batches so far.
 
@@ -290,13 +297,18 @@ class RawStore:
         leaves files that nobody reads. The run log and the watermark stay. ``fail_after``
         stops after a table, as in ``load``. Returns the snapshot's batch id.
         """
-        batches, batch_id = self.committed_batches(), f"snapshot-{uuid.uuid4().hex[:16]}"
-        for name in CHANGE_LOGS:
+        batches, batch_id = self.committed_batches(), f"{SNAPSHOT_PREFIX}{uuid.uuid4().hex[:16]}"
+
+        def write_table(name: str) -> None:
             rows = self.raw(name, batches)
-            rows = rows if edit is None else edit(name, rows)
+            rows = rows if edit is None else raw_state(edit(name, rows), CHANGE_LOGS[name])
             rows.withColumn("run_no", F.lit(None).cast("int")).write.mode("errorifexists").parquet(f"{self._table_dir(name)}/batch={batch_id}")
-            if fail_after == name:
-                raise LoadFailed(f"stopped after writing {name}")
+
+        names = list(CHANGE_LOGS)
+        if fail_after in names:
+            run_together(self.spark, write_table, names[: names.index(fail_after) + 1])
+            raise LoadFailed(f"stopped after writing {fail_after}")
+        run_together(self.spark, write_table, names)
         written_at = datetime.now(timezone.utc).replace(tzinfo=None)
         row = self.spark.createDataFrame([(batch_id, batches, written_at)], SNAPSHOT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/_snapshots")
@@ -315,9 +327,13 @@ class RawStore:
         )
 
     def raw(self, name: str, batches: list[str] | None = None) -> DataFrame:
-        """The raw table: newest applied version per key among committed batches."""
+        """The raw table: newest applied version per key among committed batches.
+
+        Compact tables are read as they are, without a shuffle.
+        """
         batches = self.committed_batches() if batches is None else batches
-        return raw_state(self._applied(name, batches), CHANGE_LOGS[name]).drop("run_no", "batch")
+        rows = self._applied(name, batches)
+        return (rows if self.is_compact(batches) else raw_state(rows, CHANGE_LOGS[name])).drop("run_no", "batch")
 
     def _applied(self, name: str, batches: list[str]) -> DataFrame:
         """Every row that the given batches applied to a table."""
@@ -354,7 +370,7 @@ class RawStore:
         """
         clock = clock or (lambda: datetime.now(timezone.utc).replace(tzinfo=None))
         started = clock()
-        batch_id = batch_id or uuid.uuid4().hex[:16]
+        batch_id = batch_id or (SINGLE_PREFIX if schedule.count == 1 else "") + uuid.uuid4().hex[:16]
         batches = self.committed_batches()
         w = self.watermark() if batches else None
         w_from = w or EPOCH

@@ -78,6 +78,8 @@ class Refresh:
     def _load(self, cutoff: datetime):
         if self.store.watermark() != cutoff:
             self.store.load(self.sources.change_logs, RunSchedule.single(cutoff), self.lookback)
+        if not self.store.is_compact():  # all later steps read the tables, some of them several times
+            self.store.rewrite()
         run = self.store.run_log().filter(F.col("watermark_to") == F.lit(cutoff)).select(F.explode("applied"))
         return run.agg(F.sum("value")).first()[0], False, None
 
@@ -108,8 +110,7 @@ class Refresh:
         """Models over the stored raw tables and history."""
         raws = {name: self.store.raw(name) for name in CHANGE_LOGS}
         current = {**raws, "category_translation": self.sources.log("category_translation")}
-        staged = ("stg_orders", "stg_order_items", "stg_payments", "stg_reviews")
-        return Warehouse(self.spark, current, history_table=self.history.current(), persist=staged)
+        return Warehouse(self.spark, current, history_table=self.history.current())
 
     def audit(self, cutoff: datetime, raw_only: bool = False) -> DataFrame:
         """Reconcile report on the stored raw tables and, unless ``raw_only``, the newest models."""

@@ -142,3 +142,13 @@ def test_facts_go_on_in_a_new_session_and_hide_a_stopped_update(spark, tmp_path)
         store.apply({"fct_payments": payments(("b", 1, 98)), "fct_reviews": stops})
     assert store.version == 2
     assert sorted(tuple(r) for r in store.current("fct_payments").collect()) == [("a", 1, 11), ("b", 1, 20)]
+
+
+def test_compact_tables_have_one_row_per_key_and_are_read_without_a_shuffle(loaded):
+    store = loaded[0] if isinstance(loaded, tuple) else loaded
+    rows = store.raw("sellers").count()
+    assert not store.is_compact()
+    store.rewrite(lambda name, rows: rows.unionByName(rows))  # an edit that repeats every key
+    assert store.is_compact() and store.raw("sellers").count() == rows
+    plan = store.raw("order_headers")._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan and "Window" not in plan

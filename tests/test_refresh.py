@@ -44,6 +44,7 @@ def test_interrupted_refresh_goes_on_with_the_step_it_was_in(spark, source, tmp_
     assert passed, spark.read.parquet(f"{tmp_path}/_gate_runs").filter("status = 'error'").collect()
     assert job().run(cutoff) and _steps(job(), cutoff) == steps  # nothing is repeated
     assert job().models().read("fct_orders").count() == 2
+    assert job().store.is_compact()  # the steps after the load read the tables without sorting them
     with pytest.raises(ValueError, match="later"):
         job().run(T(2017, 1, 1))
 
