@@ -2,19 +2,20 @@
 
 All seven change logs are read as one stream of ``(table_name, row)`` records. Each
 micro-batch is split by table, upserted into the raw tables with the version guard, and
-then the warehouse is rebuilt over the new raw state, the quality gate runs on it and,
+then the warehouse is rebuilt as written tables over the new raw state, the quality gate runs on it and,
 only if the gate passes, raw is reconciled against the facts. One result row per batch is
 appended to a results table; a failing step stops that batch's later steps only.
 """
 
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agora.plans import quality, reconcile
+from agora.plans import reconcile, warehouse_build
 from agora.plans.schedule import RunSchedule
 from agora.plans.warehouse import DAILY_RUNS, Warehouse
 from agora.schemas import CHANGE_LOGS
@@ -62,16 +63,19 @@ class RefreshJob:
         people = self.tables["customers"].versions()
         latest = people.agg(F.max("committed_at")).first()[0] or DAILY_RUNS.first
         schedule = RunSchedule.daily(DAILY_RUNS.first, max(latest, DAILY_RUNS.first) + timedelta(days=1))
-        wh = Warehouse(self.spark, current, customers_log=people, schedule=schedule)
-        models = {**wh.models(), "stg_orders": wh.stg_orders, "stg_order_items": wh.stg_order_items,
-                  "stg_payments": wh.stg_payments, "stg_reviews": wh.stg_reviews, "stg_products": wh.stg_products,
-                  "stg_sellers": wh.stg_sellers}
-        gate = quality.quality_gate(models, current).collect()
+        staged = ("stg_orders", "stg_order_items", "stg_payments", "stg_reviews")
+        wh = Warehouse(self.spark, current, customers_log=people, schedule=schedule, persist=staged)
+        # Checks read every model many times, so they read the written ones.
+        build = warehouse_build.write_models(wh, f"{self.root}/models/{batch_id}-{uuid.uuid4().hex[:12]}")
+        tables = warehouse_build.checked_tables(wh)
+        gate = warehouse_build.written_gate(build, wh, tables).collect()
         gate_row = next(r for r in gate if r["check_name"] == "gate")
         ok = None
         if gate_row["status"] == "pass":
-            totals = reconcile.reconcile_mart_totals(current, models)
+            facts = {name: build.read(name) for name in ("fct_orders", "fct_order_items", "fct_reviews")}
+            totals = reconcile.reconcile_mart_totals(tables, facts)
             ok = all(r["ok"] for r in totals.collect())
+        wh.release()
         result = self.spark.createDataFrame(
             [(batch_id, applied, gate_row["failures"], gate_row["status"], ok)], RESULT_SCHEMA
         )

@@ -52,8 +52,9 @@ class VersionedTable:
         return self.spark.read.schema(schema).parquet(f"{self.root}/data").join(commits, "attempt", "left_semi").drop("attempt")
 
     def current(self) -> DataFrame:
-        """Newest stored version per key among committed attempts."""
-        return newest_per_key(self.versions(), self.spec.key)
+        """Newest stored version per key among committed attempts; each attempt holds one row per key."""
+        single = self.commits().select("attempt").distinct().count() == 1
+        return self.versions() if single else newest_per_key(self.versions(), self.spec.key)
 
     def upsert(self, batch: DataFrame, batch_id: int) -> int:
         """Apply one micro-batch; returns the number of keys applied (0 when replayed)."""

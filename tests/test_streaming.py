@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -9,7 +10,9 @@ from pyspark.sql import functions as F
 from agora.operators.versions import newest_per_key
 from agora.schemas import CHANGE_LOGS
 from agora.sources.changelog import SourceSet
-from agora.streaming import upsert
+from agora.plans.warehouse import MODEL_NAMES
+from agora.streaming import refresh, upsert
+from tests import fixture
 
 
 def test_upsert_survives_restarts_and_any_order(spark, tiny_dir):
@@ -35,3 +38,16 @@ def test_upsert_survives_restarts_and_any_order(spark, tiny_dir):
     assert table.commits().count() == 4
     # Replaying a committed micro-batch applies nothing.
     assert table.upsert(log, 0) == 0
+
+
+def test_refresh_checks_the_models_it_has_written(spark, tmp_path):
+    for name, rows in fixture.build(spark).items():
+        if "order_id" in rows.columns:
+            rows = rows.filter("order_id <> 'o3'")  # the order whose stages are out of order
+        rows.write.parquet(f"{tmp_path}/source/{name}.parquet")
+    job = refresh.RefreshJob(spark, f"{tmp_path}/out", SourceSet(spark, f"{tmp_path}/source").log("category_translation"))
+    paths = {name: f"{tmp_path}/source/{name}.parquet*" for name in CHANGE_LOGS}
+    refresh.start_refresh(spark, paths, job, f"{tmp_path}/checkpoint").awaitTermination()
+    assert [(r.batch_id, r.gate_errors, r.gate_status, r.reconcile_ok) for r in job.results().collect()] == [(0, 0, "pass", True)]
+    [build] = os.listdir(f"{tmp_path}/out/models")
+    assert set(MODEL_NAMES) <= set(os.listdir(f"{tmp_path}/out/models/{build}"))
