@@ -41,6 +41,8 @@ from agora.session import run_together
 EPOCH = datetime(1970, 1, 1)
 #: Default lookback that catches late commits.
 LOOKBACK = timedelta(minutes=10)
+#: Rows of one hashed group of keys from which a change log counts as having a hot key, and the number of groups.
+HOT_ROWS, KEY_GROUPS = 100_000, 65_536
 
 RUN_LOG_SCHEMA = (
     "run_no int, run_id string, watermark_from timestamp_ntz, watermark_to timestamp_ntz, "
@@ -79,6 +81,17 @@ def _read_versions(log, schedule, lookback, watermark_from) -> DataFrame:
     return ev.filter(F.col("_first_run") <= F.col("_last_run"))
 
 
+def dealt_by_key(log: DataFrame, spec: TableSpec) -> DataFrame:
+    """The change log dealt by key, so that one exchange serves both steps of ``windowed_reads``.
+
+    A log in which one key may have very many rows stays as it is: its rows are then reduced
+    before they are shuffled. Counting groups of hashed keys finds that out in one narrow scan.
+    """
+    groups = log.groupBy(F.pmod(F.xxhash64(*spec.key), F.lit(KEY_GROUPS)).alias("_keys")).agg(F.count(F.lit(1)).alias("n"))
+    largest = groups.agg(F.max("n")).first()[0] or 0
+    return log if largest > HOT_ROWS else log.repartition(*spec.key)
+
+
 def windowed_reads(
     log: DataFrame,
     spec: TableSpec,
@@ -98,7 +111,7 @@ def windowed_reads(
     """
     key = list(spec.key)
     reads = _read_versions(log, schedule, lookback, watermark_from)
-    payload = [c for c in spec.source_schema.fieldNames() if c not in key]
+    payload = [c for c in spec.source_schema.fieldNames() if c not in key and c in log.columns]
     newest = F.max_by(F.struct(*payload), F.struct("updated_at", "committed_at"))
     groups = reads.groupBy(*key, "_first_run").agg(newest.alias("_top"), F.max("_last_run").alias("_last_run"))
     groups = groups.select(*key, "_first_run", "_last_run", "_top.*")
@@ -130,7 +143,7 @@ def replay_outputs(
     key = list(spec.key)
     is_applied = F.col("_group_top") & (F.col("_seen").isNull() | (F.col("updated_at") > F.col("_seen")))
     applied = reads.filter(is_applied).select(
-        *spec.column_names,
+        *[c for c in spec.column_names if c in reads.columns],
         F.col("created_at").alias("_src_created_at"),
         F.col("updated_at").alias("_src_updated_at"),
         schedule.cutoff_col(F.col("_first_run")).cast("timestamp").alias("_loaded_at"),
@@ -177,6 +190,15 @@ def replay_table(
     return replay_outputs(reads, spec, schedule, batch_id)
 
 
+def versions_of(log: DataFrame, applied: DataFrame, spec: TableSpec) -> DataFrame:
+    """The change-log rows of the versions that ``applied`` names by key and ``_src_updated_at``."""
+    named = applied.select(*[F.col(c).alias(f"_of_{c}") for c in spec.key], F.col("_src_updated_at").alias("_of_version"))
+    same = F.col("updated_at") == F.col("_of_version")
+    for c in spec.key:
+        same = same & F.col(c).eqNullSafe(F.col(f"_of_{c}"))
+    return log.join(named, same, "left_semi")
+
+
 def raw_state(applied: DataFrame, spec: TableSpec) -> DataFrame:
     """Raw table from applied rows: per key, the last applied version."""
     return newest_per_key(applied, spec.key, version="_src_updated_at")
@@ -377,14 +399,28 @@ class RawStore:
         if w is not None and schedule.first <= w:
             raise LoadFailed(f"cutoff {schedule.first} is not after the watermark {w}")
 
+        # A lookback longer than the new span reads mostly versions that raw holds already.
+        rereads = bool(batches) and lookback > schedule.last - w_from
+
         def load_table(name: str) -> list[tuple]:
             spec = CHANGE_LOGS[name]
             prior = self._held_versions(name, batches) if batches else None
-            reads = windowed_reads(logs[name], spec, schedule, lookback, w_from, prior).persist(StorageLevel.MEMORY_AND_DISK)
+            log = logs[name].select(*spec.key, "created_at", "updated_at", "committed_at") if rereads else logs[name]
+            log = dealt_by_key(log, spec) if rereads or not batches else log
+            reads = windowed_reads(log, spec, schedule, lookback, w_from, prior).persist(StorageLevel.MEMORY_AND_DISK)
             applied, per_run = replay_outputs(reads, spec, schedule, batch_id)
+            if rereads:
+                # Keys and times tell what is new. Only those versions are read whole, and once
+                # they are counted, Spark knows whether they are few enough to broadcast.
+                new = applied.select(*spec.key, "_src_updated_at").persist(StorageLevel.MEMORY_AND_DISK)
+                new.count()
+                whole = windowed_reads(versions_of(logs[name], new, spec), spec, schedule, lookback, w_from)
+                applied = replay_outputs(whole, spec, schedule, batch_id)[0]
             applied.write.mode("errorifexists").parquet(f"{self._table_dir(name)}/batch={batch_id}")
             # One small row per run: the counts are collected while the reads are cached.
             counts = [tuple(r) for r in per_run.collect()]
+            if rereads:
+                new.unpersist()
             reads.unpersist()
             return counts
 

@@ -47,7 +47,9 @@ def differences(log: DataFrame, stored: DataFrame, table: str, w: datetime) -> D
     """Missing, stale and phantom keys of one stored raw table at watermark ``w``."""
     key = list(CHANGE_LOGS[table].key)
     checkpoint_root(log.sparkSession)
-    ranges = unequal_ranges(reconcile.source_state_at(log, key, w), stored, key).checkpoint()
+    # Digests need only each key's newest version, which an aggregate finds without sorting the log.
+    newest = log.filter(F.col("committed_at") <= F.lit(w)).groupBy(*key).agg(F.max("updated_at").alias("updated_at"))
+    ranges = unequal_ranges(newest, stored, key).checkpoint()
     within = lambda rows: rows.withColumn("key_range", _range_of(key)).join(F.broadcast(ranges), "key_range", "left_semi").drop("key_range")
     return reconcile.key_comparison(reconcile.source_state_at(within(log), key, w), within(stored), table, w)
 

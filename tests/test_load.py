@@ -130,3 +130,43 @@ def test_odd_rows_replay(spark):
     want_raw, want_runs = brute_force(log_df.toPandas(), list(spec.key), cutoffs, TEN_MIN)
     got_raw, got_runs = _spark_result(spark, log_df, spec, schedule, TEN_MIN)
     assert got_raw == want_raw and got_runs == want_runs
+
+
+SELLER_LOG = "seller_id string, zip_code_prefix string, city string, state string, created_at timestamp_ntz, updated_at timestamp_ntz, committed_at timestamp_ntz"
+
+
+def _seller(key, city, day, committed=None):
+    """One made-up version of a seller, changed on a day of January 2020."""
+    at = dt.datetime(2020, 1, day)
+    return (key, "01000", city, "SP", dt.datetime(2020, 1, 1), at, dt.datetime(2020, 1, committed or day))
+
+
+def test_a_log_without_a_hot_key_is_shuffled_once(spark, monkeypatch):
+    rows = [_seller(k, c, d) for k, c, d in (("a", "x", 1), ("a", "y", 2), ("b", "x", 1), ("b", "x", 1))]
+    log, spec = spark.createDataFrame(rows, SELLER_LOG), CHANGE_LOGS["sellers"]
+    schedule = RunSchedule.daily(dt.date(2020, 1, 1), dt.date(2020, 1, 5))
+
+    def reads():
+        found = load.windowed_reads(load.dealt_by_key(log, spec), spec, schedule)
+        return found._jdf.queryExecution().executedPlan().toString().count("Exchange"), sorted(map(str, found.collect()))
+
+    once, dealt = reads()
+    monkeypatch.setattr(load, "HOT_ROWS", 1)
+    reduced_first, hot = reads()
+    assert (once, reduced_first) == (1, 2)
+    assert dealt == hot
+
+
+def test_a_long_lookback_adds_only_new_versions_with_all_their_columns(spark):
+    spec, root = CHANGE_LOGS["sellers"], tempfile.mkdtemp(prefix="agora-reread-")
+    store = load.RawStore(spark, f"{root}/store")
+    late = _seller("b", "late", 2, committed=4)
+    log = spark.createDataFrame([_seller("a", "old", 1), _seller("a", "new", 2), _seller("b", "old", 1), late, late, _seller(None, "nobody", 1)], SELLER_LOG)
+    store.load({"sellers": log}, RunSchedule.daily(dt.date(2020, 1, 1), dt.date(2020, 1, 5)))
+    assert {r.seller_id: r.city for r in store.raw("sellers").collect()} == {"a": "new", "b": "old", None: "nobody"}
+    again = store.load({"sellers": log}, RunSchedule.single(dt.datetime(2020, 1, 6)), dt.timedelta(days=3653))
+    added = store.delta("sellers", again.batch_id).drop("run_no").collect()
+    assert sorted((r.seller_id or "", r.zip_code_prefix, r.city, r.state) for r in added) == [("", "01000", "nobody", "SP"), ("b", "01000", "late", "SP")]
+    assert {r.seller_id: r.city for r in store.raw("sellers").collect()} == {"a": "new", "b": "late", None: "nobody"}
+    counts = store.run_log().orderBy("watermark_to").collect()[-1]
+    assert (counts.extracted["sellers"], counts.applied["sellers"]) == (3, 2)
