@@ -157,6 +157,32 @@ def test_a_log_without_a_hot_key_is_shuffled_once(spark, monkeypatch):
     assert dealt == hot
 
 
+def test_a_dealt_log_gives_the_same_reads_without_an_aggregate(spark):
+    # Made-up versions: two in one run, a copy, a late commit that a newer version overtook, and a row without a key.
+    rows = [_seller("a", "x", 1), _seller("a", "y", 1, 3), _seller("a", "z", 2), _seller("a", "z", 2), _seller("b", "x", 2), _seller("b", "y", 4), _seller(None, "x", 1)]
+    log, spec = spark.createDataFrame(rows, SELLER_LOG), CHANGE_LOGS["sellers"]
+    schedule, lookback = RunSchedule.daily(dt.date(2020, 1, 1), dt.date(2020, 1, 5)), dt.timedelta(days=3)
+    by_key = load.dealt_by_key(log, spec)
+    reduced, sorted_once = (load.windowed_reads(by_key, spec, schedule, lookback, dealt=dealt) for dealt in (False, True))
+    assert "Aggregate" not in sorted_once._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(str, sorted_once.collect())) == sorted(map(str, reduced.collect()))
+
+
+def test_the_raw_tables_of_a_first_load_are_read_without_a_shuffle(spark):
+    root = tempfile.mkdtemp(prefix="agora-first-")
+    store = load.RawStore(spark, f"{root}/store")
+    # Made-up versions: the older one of "a" is committed after the newer one was applied.
+    log = spark.createDataFrame([_seller("a", "late", 1, 3), _seller("a", "new", 2), _seller("b", "old", 1), _seller("b", "new", 4)], SELLER_LOG)
+    first = store.load({"sellers": log}, RunSchedule.daily(dt.date(2020, 1, 1), dt.date(2020, 1, 5)), dt.timedelta(days=3))
+    raw = store.raw("sellers")
+    assert "Exchange" not in raw._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.seller_id, r.city) for r in raw.collect()) == [("a", "new"), ("b", "new")]
+    applied = store.delta("sellers", first.batch_id)
+    assert sorted((r.seller_id, r.city, r.run_no) for r in applied.collect()) == [("a", "new", 2), ("b", "new", 4), ("b", "old", 1)]
+    counts = store.run_log().orderBy("watermark_to").collect()
+    assert [(r.extracted["sellers"], r.applied["sellers"]) for r in counts] == [(1, 1), (2, 1), (2, 0), (2, 1), (2, 0)]
+
+
 def test_a_long_lookback_adds_only_new_versions_with_all_their_columns(spark):
     spec, root = CHANGE_LOGS["sellers"], tempfile.mkdtemp(prefix="agora-reread-")
     store = load.RawStore(spark, f"{root}/store")
