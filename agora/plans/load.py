@@ -14,7 +14,8 @@ version beats everything read earlier. The result equals running the runs one by
 
 Storage (``RawStore``). Every attempt writes its applied rows under a fresh
 ``batch=<id>`` folder per table, then appends its run-log rows; readers only see batches
-that the run log lists. A failed attempt therefore leaves nothing visible, and its retry
+that the run log lists. A first load also stores the few rows that it read but did not
+apply, marked as such. A failed attempt therefore leaves nothing visible, and its retry
 applies the run exactly once. Watermarks are derived from the run log, so data and
 watermark cannot disagree.
 """
